@@ -11,7 +11,7 @@ backfill table partitioned by year and month.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 from tagledger.config import SnapshotConfig
 from tagledger.functions.columns import clamp_floor, label_by_pattern, lit_date
 from tagledger.operators.dedup import latest_per_key
+from tagledger.sinks.exports import (
+    MAX_FILE_BYTES,
+    append_export_log,
+    dated_name,
+    export_csv,
+    export_delimited,
+)
 from tagledger.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = [
@@ -90,3 +97,55 @@ def run_snapshot_backfill(
     spark: SparkSession, source: str, cfg: SnapshotConfig = SnapshotConfig()
 ) -> DataFrame:
     return snapshot_backfill(Tables(spark, source).tag_snapshots, cfg)
+
+
+def export_monthly_tag_snapshot(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    log_path: str,
+    cfg: SnapshotConfig = SnapshotConfig(),
+    *,
+    suffix: str = "_tags_active_inactive",
+    label: str = "Tag snapshot",
+    exported_at: datetime | None = None,
+    max_bytes: int = MAX_FILE_BYTES,
+) -> str:
+    """Write the month's snapshot as ``,``-delimited text named after D, then log the export.
+
+    The log row is appended only after the write succeeded; a same-day rerun replaces the export
+    and adds a second log row, as a rerun should be visible.
+    """
+    rows = run_monthly_tag_snapshot(spark, source, cfg)
+    dest = f"{folder.rstrip('/')}/{dated_name(cfg.as_of, suffix)}"
+    export_delimited(rows, [dest], ",", max_bytes=max_bytes)
+    append_export_log(spark, log_path, dest, label, exported_at or datetime.now())
+    return dest
+
+
+def export_weekly_tag_snapshot_csv(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    cfg: SnapshotConfig = SnapshotConfig(),
+    *,
+    max_bytes: int = MAX_FILE_BYTES,
+) -> str:
+    """Write the month's snapshot as a quoted ``;`` CSV to a fixed destination (no log)."""
+    export_csv(run_monthly_tag_snapshot(spark, source, cfg), destination, ";", max_bytes=max_bytes)
+    return destination
+
+
+def write_snapshot_backfill(rows: DataFrame, path: str) -> None:
+    """Save snapshot rows as a table partitioned by year and month.
+
+    Dynamic partition overwrite replaces exactly the periods present in ``rows``, so rebuilding
+    one month leaves every other month untouched.
+    """
+    (
+        rows.repartition("ref_year", "ref_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ref_year", "ref_month")
+        .parquet(path)
+    )
