@@ -107,5 +107,5 @@ class StreamConfig:
     """Streaming jobs over arriving transaction files."""
 
     lateness: str = "45 days"
-    max_files_per_trigger: int = 8
+    max_files_per_trigger: int = 32
     extra: dict = field(default_factory=dict)
