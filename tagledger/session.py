@@ -2,11 +2,14 @@
 
 Iterative jobs (chain resolution, numbering) cut their lineage with ``DataFrame.checkpoint``, which
 writes to the cluster's shared checkpoint folder. That folder comes from the session
-(``spark.checkpoint.dir``); the library never invents a machine-local one.
+(``spark.checkpoint.dir``). Only a single-machine (``local``) session without that setting gets a
+fresh temporary folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings a cluster session should carry for these jobs. Adaptive execution re-plans joins from
@@ -33,9 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder for checkpoints"
+            )
+        # A single-machine session has no shared storage to name; a fresh folder serves it.
+        configured = tempfile.mkdtemp(prefix="tagledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
