@@ -107,15 +107,23 @@ def asof_lookup(
     descending: bool,
     bucket=month_bucket,
     out: str = "match",
+    prune_events: bool = True,
 ) -> DataFrame:
     """For each probe, the extreme ``value`` among events of its key at or before its time
     (``descending=False``) or at or after it (``descending=True``); NULL when none.
 
     Probe and event columns other than the keys must not clash; the result has the probe columns
-    plus ``out``.
+    plus ``out``. With ``prune_events`` the events are first semi-joined to the probes' keys, so a
+    small probe set (one month's orders) scans only the events of its own keys.
     """
     probe_cols = probes.columns
     ev = events.select(*by, F.col(event_time).alias("_t"), value.alias("_val"))
+    if prune_events:
+        keyed = F.lit(True)
+        for k in by:
+            keyed = keyed & F.col(k).isNotNull()
+        keys = probes.select(*by).where(keyed).distinct()
+        ev = ev.join(keys, list(by), "left_semi")
     pr = probes.withColumn("_t", F.col(probe_time))
     value_type = ev.schema["_val"].dataType
     stacked = pr.withColumn("_ev", F.lit(False)).withColumn(

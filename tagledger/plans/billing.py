@@ -218,17 +218,31 @@ def root_origins(
 
 
 def attribute_origin(
-    acts: DataFrame, orders: DataFrame, promos: DataFrame, cfg: BillingConfig
+    acts: DataFrame,
+    orders: DataFrame,
+    promos: DataFrame,
+    cfg: BillingConfig,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Every subscription labelled with its root's origin; a root matching several campaigns can
-    carry both labels."""
-    origins = root_origins(acts, orders, promos, cfg).where(F.col("root_id").isNotNull())
+    carry both labels.
+
+    ``only`` (a one-column frame of subscription ids) restricts the work to those subscriptions
+    and the roots of their chains; their labels are the same as in the full table.
+    """
+    labelled, root_rows = acts, acts
+    if only is not None:
+        wanted = only.toDF("subscription_id").where(F.col("subscription_id").isNotNull())
+        labelled = acts.join(wanted.distinct(), "subscription_id", "left_semi")
+        roots = labelled.select("root_id").where(F.col("root_id").isNotNull()).distinct()
+        root_rows = acts.join(roots, "root_id", "left_semi")
+    origins = root_origins(root_rows, orders, promos, cfg).where(F.col("root_id").isNotNull())
     label = F.when(
         matches("campaign", cfg.origin_campaign_ilike, ignore_case=True), cfg.origin_campaign_label
     ).otherwise(cfg.origin_fallback_label)
     o = origins.select("root_id", label.alias("origin"))
     return (
-        acts.join(o, "root_id", "left")
+        labelled.join(o, "root_id", "left")
         .select(
             "subscription_id",
             "root_id",
@@ -326,13 +340,16 @@ def card_at_order(
     ``orders`` holds order_no, document (zero-stripped) and order_date; orders whose document has
     no customer drop. A token whose BIN is NULL still wins over a stored card.
     """
-    b = bridge.where(F.col("document").isNotNull())
     o = (
         orders.select("order_no", "document", "order_date")
         .where(F.col("document").isNotNull())
         .distinct()
-        .join(b.select("document").distinct(), "document", "left_semi")
-        .withColumn("_at", midnight("order_date"))
+    )
+    b = bridge.where(F.col("document").isNotNull()).join(
+        o.select("document").distinct(), "document", "left_semi"
+    )
+    o = o.join(b.select("document").distinct(), "document", "left_semi").withColumn(
+        "_at", midnight("order_date")
     )
     t = approved_tokens(tokens, as_of).select(
         F.col("doc_key").alias("document"), "created_ts", "token_id", "bin"
@@ -579,7 +596,13 @@ class BillingRun:
 
     @_stage
     def picked(self) -> DataFrame:
-        return one_tag_per_order(self.candidates(), self.cfg.prefer_activated)
+        """This month's candidates with one tag per order, materialized once.
+
+        The set is small (one month of replacement orders) and every later stage reads it several
+        times; a checkpoint in the shared folder computes it once and cuts the lineage there.
+        """
+        checkpoint_dir(self.t.spark)
+        return one_tag_per_order(self.candidates(), self.cfg.prefer_activated).checkpoint(eager=True)
 
     @_stage
     def cards(self) -> DataFrame:
@@ -594,14 +617,23 @@ class BillingRun:
 
     @_stage
     def classified(self) -> DataFrame:
-        return classify_eligibility(
+        needed = attribute_origin(
+            self.activations(),
+            self.orders(),
+            self.t.promo_tags,
+            self.cfg,
+            only=self.picked().select("replaced_id"),
+        )
+        classified = classify_eligibility(
             self.picked(),
-            self.origins(),
+            needed,
             self.activations(),
             self.cards(),
             offer_bins(self.t.dimension("bin_offers"), self.cfg),
             self.cfg,
         )
+        # Read by both the timeline and the pricing join; as small as the month's orders.
+        return classified.checkpoint(eager=True)
 
     @_stage
     def timeline(self) -> DataFrame:

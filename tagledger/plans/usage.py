@@ -84,36 +84,40 @@ def with_quarantine_reason(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def approx_distinct_subscriptions(
-    txns: DataFrame, rsd: float = 0.01, exact_below: int = 200
+    txns: DataFrame, rsd: float = 0.01, exact_below: int = 1000
 ) -> DataFrame:
-    """Estimated distinct subscriptions per month and merchant (HyperLogLog++ sketch).
+    """Estimated distinct subscriptions per month and merchant.
 
-    With a relative standard deviation of 1% the estimate stays within 5% for nearly every group,
-    and the sketch state per group is a few kilobytes however large the group is. Groups whose
-    estimate is below ``exact_below`` are recounted exactly: their rows hold at most that many
-    distinct subscriptions each, so the exact pass shuffles little, and small groups come out exact.
+    A coarse HyperLogLog++ pass (5% relative error, under 1 KB of state per group) routes the
+    groups. Groups estimated below ``exact_below`` are counted exactly: each holds at most about
+    that many distinct subscriptions, so the exact pass shuffles little and small groups come out
+    exact. Only the large groups get the precise sketch (``rsd``, 1% by default), whose state stays
+    a few kilobytes per group however many rows the group has.
     """
+    keys = ["month", "merchant_id"]
     keyed = txns.select(month_start("txn_ts").alias("month"), "merchant_id", "subscription_id")
-    est = keyed.groupBy("month", "merchant_id").agg(
-        F.approx_count_distinct("subscription_id", rsd).alias("_est")
-    )
-    small = est.where(F.col("_est") < exact_below).select("month", "merchant_id")
-    on_small = (keyed["month"] == small["month"]) & keyed["merchant_id"].eqNullSafe(
-        small["merchant_id"]
+    routed = keyed.groupBy(*keys).agg(
+        F.approx_count_distinct("subscription_id", 0.05).alias("_coarse")
     )
+    big = routed.where(F.col("_coarse") >= exact_below).select(*keys)
+
+    def rows_of(groups: DataFrame, anti: bool) -> DataFrame:
+        on = (keyed["month"] == groups["month"]) & keyed["merchant_id"].eqNullSafe(
+            groups["merchant_id"]
+        )
+        return keyed.join(groups, on, "left_anti" if anti else "left_semi")
+
     exact = (
-        keyed.join(small, on_small, "left_semi")
-        .groupBy("month", "merchant_id")
-        .agg(F.countDistinct("subscription_id").alias("_exact"))
-    )
-    on_group = (est["month"] == exact["month"]) & est["merchant_id"].eqNullSafe(
-        exact["merchant_id"]
+        rows_of(big, anti=True)
+        .groupBy(*keys)
+        .agg(F.countDistinct("subscription_id").alias("approx_subscriptions"))
     )
-    return est.join(exact, on_group, "left").select(
-        est["month"],
-        est["merchant_id"],
-        F.coalesce(exact["_exact"], est["_est"]).alias("approx_subscriptions"),
+    precise = (
+        rows_of(big, anti=False)
+        .groupBy(*keys)
+        .agg(F.approx_count_distinct("subscription_id", rsd).alias("approx_subscriptions"))
     )
+    return exact.unionByName(precise)
 
 
 def approx_ticket_percentiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
