@@ -8,27 +8,23 @@ batch, so stops and restarts neither lose nor duplicate rows. Every job runs wit
 
 Keeping the first-arriving version of a transaction needs the smallest ``posted_ts`` among the
 versions seen so far, including several versions inside one micro-batch, which the built-in
-streaming de-duplication does not guarantee (it keeps whichever row it meets first). That step is a
-small stateful function per transaction id (``applyInPandasWithState``): state is one flag per id,
-kept until the event-time watermark passes the transaction time plus the allowed lateness.
+streaming de-duplication does not guarantee (it keeps whichever row it meets first). That job
+writes through ``foreachBatch`` into a first-seen table that serves as its state (see
+``FirstSeenTable``).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagledger.config import ParkingConfig, StreamConfig
-from tagledger.functions.columns import day_of, lit_ts
+from tagledger.functions.columns import day_of, lit_ts, month_start
 from tagledger.schemas import AUTHORIZATIONS, TOLL_TXNS
-from tagledger.plans.usage import TXN_COLUMNS
-
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+from tagledger.plans.usage import TXN_COLUMNS, first_versions
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, cfg: StreamConfig) -> DataFrame:
@@ -60,71 +56,115 @@ def ingest_txn_files(
     return _run_to_sink(_file_stream(spark, folder, TOLL_TXNS, cfg), target, checkpoint)
 
 
-def _lateness_ms(lateness: str) -> int:
-    amount, unit = lateness.split()
-    seconds = {"day": 86400, "days": 86400, "hour": 3600, "hours": 3600}[unit] * int(amount)
-    return seconds * 1000
-
-
-def _first_version_fn(lateness_ms: int):
-    def first_version(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        # Smallest posted_ts first; remaining ties go to the largest values, deterministically.
-        ordered = rows.sort_values(
-            ["posted_ts", "amount", "subscription_id", "merchant_id"],
-            ascending=[True, False, False, False],
-            na_position="last",
-            kind="mergesort",
-        )
-        first = ordered.head(1)
-        state.update((True,))
-        event_ms = int(first["_event_ms"].iloc[0])
-        state.setTimeoutTimestamp(max(event_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[TXN_COLUMNS]
-
-    return first_version
+class FirstSeenTable:
+    """The first-arriving version of every transaction id, maintained batch by batch.
 
+    A micro-batch may hold several versions of one id, so the batch is first reduced to the
+    earliest posted version per id (an aggregation). Ids already in the table are then removed
+    with an anti-join against the table's ids. The table is the state: it is partitioned by
+    ``batch_id`` and by the transaction month, and the lookup reads only months inside the lateness
+    horizon (partition pruning), the same rule as a watermark: a row whose transaction time is
+    older than the latest time seen minus the lateness is late and dropped, and ids older than twice
+    the lateness can no longer be matched.
 
-def first_seen_stream(stream: DataFrame, cfg: StreamConfig = StreamConfig()) -> DataFrame:
-    """The first-arriving version of every transaction id, as a stream.
-
-    Rows arriving more than the allowed lateness after their transaction time are late and dropped
-    by the watermark; for the others the id's state lives until the watermark passes its
-    transaction time plus the lateness.
+    Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed after a
+    failure rewrites the same rows instead of adding them again.
     """
-    on_time = stream.where(
-        F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {cfg.lateness}")
-    )
-    # The watermark needs a zoned timestamp; the id's timeout is computed from the same instant.
-    event = F.col("txn_ts").cast(T.TimestampType())
-    return (
-        on_time.withColumn("_event_ts", event)
-        .withColumn("_event_ms", F.unix_millis(event))
-        .withWatermark("_event_ts", cfg.lateness)
-        .groupBy("txn_id")
-        .applyInPandasWithState(
-            _first_version_fn(_lateness_ms(cfg.lateness)),
-            TOLL_TXNS,
-            _SEEN_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+
+    def __init__(self, path: str, lateness: str):
+        self.path = path.rstrip("/")
+        self.lateness = lateness
+        self.days = _lateness_days(lateness)
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.path}/rows"
+
+    @property
+    def marks_path(self) -> str:
+        return f"{self.path}/marks"
+
+    def _latest_seen(self, spark: SparkSession, batch_id: int):
+        try:
+            marks = spark.read.parquet(self.marks_path).where(F.col("batch_id") < batch_id)
+        except Exception:
+            return None
+        return marks.agg(F.max("max_txn_ts")).first()[0]
+
+    def _seen_ids(self, spark: SparkSession, batch_id: int, since_day) -> DataFrame | None:
+        try:
+            rows = spark.read.parquet(self.rows_path)
+        except Exception:
+            return None
+        rows = rows.where(F.col("batch_id") < batch_id)
+        if since_day is not None:
+            first_month = since_day.replace(day=1)
+            rows = rows.where(F.col("event_month") >= F.lit(first_month))
+        return rows.select("txn_id")
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = self._latest_seen(spark, batch_id)
+        on_time = batch.where(
+            F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {self.lateness}")
         )
-    )
+        since_day = None
+        if latest is not None:
+            watermark = latest - timedelta(days=self.days)
+            bound = F.lit(watermark.isoformat(sep=" ")).cast(T.TimestampNTZType())
+            on_time = on_time.where(F.col("txn_ts") >= bound)
+            since_day = (latest - timedelta(days=2 * self.days)).date()
+        earliest = first_versions(on_time)
+        seen = self._seen_ids(spark, batch_id, since_day)
+        fresh = earliest if seen is None else earliest.join(seen, "txn_id", "left_anti")
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id))
+            .withColumn("event_month", month_start("txn_ts"))
+            .repartition("event_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "event_month")
+            .parquet(self.rows_path)
+        )
+        mark = batch.agg(F.max("txn_ts").alias("max_txn_ts")).withColumn("batch_id", F.lit(batch_id))
+        (
+            mark.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.marks_path)
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.rows_path).select(*TXN_COLUMNS)
+
+
+def _lateness_days(lateness: str) -> int:
+    amount, unit = lateness.split()
+    if not unit.startswith("day"):
+        raise ValueError("lateness is given in days, e.g. '45 days'")
+    return int(amount)
 
 
 def stream_txn_first_seen(
     spark: SparkSession, folder: str, target: str, checkpoint: str, cfg: StreamConfig = StreamConfig()
 ) -> str:
-    """Write each transaction id once, in its first-arriving version."""
-    stream = _file_stream(spark, folder, TOLL_TXNS, cfg)
-    return _run_to_sink(first_seen_stream(stream, cfg), target, checkpoint)
+    """Keep each transaction id once, in its first-arriving version, in the table at ``target``."""
+    table = FirstSeenTable(target, cfg.lateness)
+    query = (
+        _file_stream(spark, folder, TOLL_TXNS, cfg)
+        .writeStream.foreachBatch(table.merge_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return target
+
+
+def read_first_seen(spark: SparkSession, target: str, cfg: StreamConfig = StreamConfig()) -> DataFrame:
+    return FirstSeenTable(target, cfg.lateness).read(spark)
 
 
 def daily_totals_from_first_seen(first_seen: DataFrame) -> DataFrame:

@@ -61,9 +61,12 @@ def test_first_seen_keeps_smallest_posted_version_across_batches_and_restarts(sp
     write_file(spark, src, [txn(1, 40, "5.50"), txn(2, 41, "6.00")], TOLL_TXNS, 1)
     write_file(spark, src, [txn(2, 42, "6.10"), txn(4, 43, "1.00", txn_h=40)], TOLL_TXNS, 2)
     jobs.stream_txn_first_seen(spark, src, out, ck, cfg)
-    got = {r.txn_id: r.amount for r in jobs.read_sink(spark, out, TOLL_TXNS).collect()}
+    got = {r.txn_id: r.amount for r in jobs.read_first_seen(spark, out).collect()}
     assert got == {1: Decimal("5.00"), 2: Decimal("6.00"), 4: Decimal("1.00")}
-    totals = jobs.daily_totals_from_first_seen(jobs.read_sink(spark, out, TOLL_TXNS)).collect()
+    # Rerunning with nothing new changes nothing.
+    jobs.stream_txn_first_seen(spark, src, out, ck, cfg)
+    assert jobs.read_first_seen(spark, out).count() == 3
+    totals = jobs.daily_totals_from_first_seen(jobs.read_first_seen(spark, out)).collect()
     assert sum(r.txn_count for r in totals) == 3
 
 
