@@ -19,6 +19,7 @@ from tagledger.functions.columns import day_of, lit_ts, matches, payment_label
 from tagledger.operators.dedup import earliest_per_key, latest_per_key
 from tagledger.operators.sequence import global_sequence
 from tagledger.sinks.exports import MAX_FILE_BYTES, append_export_log, dated_name, export_delimited
+from tagledger.sources.audit import require_declared
 from tagledger.sources.tables import Tables
 
 APPROVED_COLUMNS = [
@@ -185,6 +186,7 @@ def export_order_counter_extract(
 
     The rows are computed once; the log row is appended only after all writes succeeded.
     """
+    require_declared(spark, source, ["tag_orders", "shipment_tags", "activations"])
     rows = run_order_counter_extract(spark, source, cfg).orderBy("row_no")
     name = dated_name(cfg.as_of, suffix)
     paths = [f"{d.rstrip('/')}/{name}" for d in destinations]

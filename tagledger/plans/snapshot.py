@@ -26,6 +26,7 @@ from tagledger.sinks.exports import (
     export_csv,
     export_delimited,
 )
+from tagledger.sources.audit import require_declared
 from tagledger.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = [
@@ -116,6 +117,7 @@ def export_monthly_tag_snapshot(
     The log row is appended only after the write succeeded; a same-day rerun replaces the export
     and adds a second log row, as a rerun should be visible.
     """
+    require_declared(spark, source, ["tag_snapshots"])
     rows = run_monthly_tag_snapshot(spark, source, cfg)
     dest = f"{folder.rstrip('/')}/{dated_name(cfg.as_of, suffix)}"
     export_delimited(rows, [dest], ",", max_bytes=max_bytes)
@@ -132,6 +134,7 @@ def export_weekly_tag_snapshot_csv(
     max_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Write the month's snapshot as a quoted ``;`` CSV to a fixed destination (no log)."""
+    require_declared(spark, source, ["tag_snapshots"])
     export_csv(run_monthly_tag_snapshot(spark, source, cfg), destination, ";", max_bytes=max_bytes)
     return destination
 

@@ -136,3 +136,16 @@ def test_union_with_fallback(spark):
     s = spark.createDataFrame([(2, "c"), (3, "c")], "k int, v string")
     got = sorted(map(tuple, union_with_fallback(p, s, ["k"]).collect()), key=str)
     assert got == sorted([(1, "t"), (2, None), (3, "c")], key=str)
+
+
+def test_partner_members_and_filter(spark):
+    from tagledger.plans.partners import partner_members, restrict_to_members
+    contracts = spark.createDataFrame(
+        [(1, 1, "111"), (2, 1, "222"), (3, 2, "333"), (1, 1, "111")], "contract_id long, partner_id int, document string"
+    )
+    links = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 30), (1, 10)], "contract_id long, subscription_id long")
+    got = sorted(map(tuple, partner_members(contracts, links, 1).collect()))
+    assert got == [("111", 10), ("111", 11), ("222", 10)]
+    usage = spark.createDataFrame([(10, 1.0), (10, 2.0), (30, 3.0), (None, 4.0)], "subscription_id long, amount double")
+    kept = restrict_to_members(usage, partner_members(contracts, links, 1))
+    assert sorted(r.amount for r in kept.collect()) == [1.0, 2.0]
