@@ -51,7 +51,7 @@ from tagledger.functions.columns import (
     strip_leading_zeros,
 )
 from tagledger.operators.dedup import top_value_per_key
-from tagledger.operators.sets import replace_period, union_with_fallback
+from tagledger.operators.sets import replace_period
 from tagledger.operators.temporal import asof_lookup, prefix_extreme, range_bucket
 from tagledger.session import checkpoint_dir
 from tagledger.sources.tables import Tables
@@ -257,9 +257,14 @@ def attribute_origin(
 # 4. Candidates -------------------------------------------------------------------------------
 
 
-def activation_after(probes: DataFrame, acts: DataFrame, nfc: str, day: str) -> DataFrame:
+def activation_after(
+    probes: DataFrame, acts: DataFrame, nfc: str, day: str, *, prune_events: bool = True
+) -> DataFrame:
     """For each probe, the lowest-id activation of its tag code (ignoring case) at or after 00:00
-    of ``day``: adds ``new_real`` (that subscription) and ``replaced_real`` (its parent)."""
+    of ``day``: adds ``new_real`` (that subscription) and ``replaced_real`` (its parent).
+
+    ``prune_events`` first narrows the activations to the probes' tag codes, which pays off when
+    the probes are few (one month's orders) and not when they cover the whole table."""
     keyed = probes.withColumn("_nfc_key", F.upper(nfc)).withColumn("_at", midnight(day))
     events = acts.select(
         F.upper("nfc").alias("_nfc_key"), "activated_ts", "subscription_id", "parent_id"
@@ -274,6 +279,7 @@ def activation_after(probes: DataFrame, acts: DataFrame, nfc: str, day: str) ->
         extreme="min",
         descending=True,
         out="_act",
+        prune_events=prune_events,
     )
     return found.select(
         *probes.columns,
@@ -333,6 +339,7 @@ def card_at_order(
     as_of: date,
     *,
     cards_by_order_date: bool = True,
+    prune_events: bool = True,
 ) -> DataFrame:
     """Per order: BIN of the highest approved token on file at the order date, source 'token';
     else of the highest stored card of the order's customers, source 'card'.
@@ -356,29 +363,34 @@ def card_at_order(
     )
     by_token = asof_lookup(
         o, t, ["document"], "_at", "created_ts", F.struct("token_id", "bin"),
-        extreme="max", descending=False, out="_tok",
+        extreme="max", descending=False, out="_tok", prune_events=prune_events,
     ).where(F.col("_tok").isNotNull())
-    token_bins = by_token.select(
-        "order_no", F.col("_tok.bin").alias("bin"), F.lit("token").alias("source")
-    )
+    token_hits = by_token.select("order_no", "_tok").distinct()
     per_customer = o.join(b, "document")
     c = stored_cards_before(cards, as_of)
     if cards_by_order_date:
         card_hits = asof_lookup(
             per_customer, c.select("customer_id", "created_ts", "card_id", "bin"),
             ["customer_id"], "_at", "created_ts", F.struct("card_id", "bin"),
-            extreme="max", descending=False, out="_card",
+            extreme="max", descending=False, out="_card", prune_events=prune_events,
         )
     else:
         best = c.groupBy("customer_id").agg(F.max(F.struct("card_id", "bin")).alias("_card"))
         card_hits = per_customer.join(best, "customer_id", "left")
-    card_bins = (
+    card_best = (
         card_hits.where(F.col("_card").isNotNull())
         .groupBy("order_no")
         .agg(F.max("_card").alias("_card"))
-        .select("order_no", F.col("_card.bin").alias("bin"), F.lit("card").alias("source"))
     )
-    return union_with_fallback(token_bins.distinct(), card_bins, ["order_no"])
+    # Both sides hold one row per order, so the fallback is one outer join: the token wins
+    # whenever there is one, even with a NULL BIN.
+    both = token_hits.join(card_best, "order_no", "full_outer")
+    has_token = F.col("_tok").isNotNull()
+    return both.select(
+        "order_no",
+        F.when(has_token, F.col("_tok.bin")).otherwise(F.col("_card.bin")).alias("bin"),
+        F.when(has_token, F.lit("token")).otherwise(F.lit("card")).alias("source"),
+    )
 
 
 # 6. Verdict ----------------------------------------------------------------------------------
@@ -742,7 +754,7 @@ def activation_for_order(orders: DataFrame, shipments: DataFrame, activations: D
         .select("order_no", day_of("ordered_ts").alias("order_date"), "nfc")
         .distinct()
     )
-    found = activation_after(pairs, activations, "nfc", "order_date")
+    found = activation_after(pairs, activations, "nfc", "order_date", prune_events=False)
     return found.select(
         "order_no",
         "nfc",
@@ -770,7 +782,7 @@ def run_card_bin_at_order(spark, source, cfg: BillingConfig = BillingConfig()) -
     )
     return card_at_order(
         o, r.bridge(), r.t.card_tokens, r.t.stored_cards, cfg.as_of,
-        cards_by_order_date=cfg.cards_by_order_date,
+        cards_by_order_date=cfg.cards_by_order_date, prune_events=False,
     )
 
 
