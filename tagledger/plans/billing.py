@@ -366,17 +366,19 @@ def card_at_order(
         extreme="max", descending=False, out="_tok", prune_events=prune_events,
     ).where(F.col("_tok").isNotNull())
     token_hits = by_token.select("order_no", "_tok").distinct()
-    per_customer = o.join(b, "document")
-    c = stored_cards_before(cards, as_of)
+    # Stored cards are keyed by the documents of their customers (one per customer, or a few), so
+    # the lookup never pairs an order with every customer of a popular document.
+    card_events = stored_cards_before(cards, as_of).join(b, "customer_id").select(
+        "document", "created_ts", "card_id", "bin"
+    )
     if cards_by_order_date:
         card_hits = asof_lookup(
-            per_customer, c.select("customer_id", "created_ts", "card_id", "bin"),
-            ["customer_id"], "_at", "created_ts", F.struct("card_id", "bin"),
+            o, card_events, ["document"], "_at", "created_ts", F.struct("card_id", "bin"),
             extreme="max", descending=False, out="_card", prune_events=prune_events,
         )
     else:
-        best = c.groupBy("customer_id").agg(F.max(F.struct("card_id", "bin")).alias("_card"))
-        card_hits = per_customer.join(best, "customer_id", "left")
+        best = card_events.groupBy("document").agg(F.max(F.struct("card_id", "bin")).alias("_card"))
+        card_hits = o.join(best, "document", "left")
     card_best = (
         card_hits.where(F.col("_card").isNotNull())
         .groupBy("order_no")
@@ -417,10 +419,17 @@ def classify_eligibility(
     """Adds origin and root (through the declared replaced id), activation date, BIN, offer
     status, the 0/1 billable flag and the first failing reason."""
     oa = origins.select(F.col("subscription_id").alias("replaced_id"), "origin", "root_id").distinct()
-    new_act = acts.select(
-        F.col("subscription_id").alias("new_real"),
-        day_of("activated_ts").alias("activation_date"),
-    ).distinct()
+    wanted = picked.select(F.col("new_real").alias("subscription_id")).where(
+        F.col("subscription_id").isNotNull()
+    )
+    new_act = (
+        acts.join(wanted.distinct(), "subscription_id", "left_semi")
+        .select(
+            F.col("subscription_id").alias("new_real"),
+            day_of("activated_ts").alias("activation_date"),
+        )
+        .distinct()
+    )
     on_offer = bins.withColumn("bin_on_offer", F.lit(True))
     helpdesk = matches("channel", cfg.helpdesk_channel_like, ignore_case=False)
     no_replaced = F.col("replaced_id").isNull()
@@ -522,6 +531,12 @@ def replacement_report(
     """Final rows: old tag (declared replaced id), new tag and its activation, period, run time."""
     d = last_day(as_of)
     stamp = F.lit(run_ts).cast(T.TimestampNTZType()) if run_ts else lit_ts(as_of)
+    # Only the activations the month's rows point at are looked up; the id set is small, so the
+    # semi-joins broadcast it instead of shuffling the activation table.
+    ids = priced.select(F.col("replaced_id").alias("subscription_id")).unionByName(
+        priced.select(F.col("new_real").alias("subscription_id"))
+    ).where(F.col("subscription_id").isNotNull()).distinct()
+    acts = acts.join(ids, "subscription_id", "left_semi")
     old = acts.select(F.col("subscription_id").alias("replaced_id"), F.col("tag_id").alias("old_tag_id"))
     new = acts.select(
         F.col("subscription_id").alias("new_real"),
