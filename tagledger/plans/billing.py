@@ -684,6 +684,22 @@ class BillingRun:
         return replace_period(self.history.select(*HISTORY_COLUMNS), fresh, period_match(self.as_of))
 
 
+def save_period_verdicts(run: BillingRun, path: str) -> None:
+    """Store this run's verdicts as D's month of a history table partitioned by year and month.
+
+    Dynamic partition overwrite replaces exactly that month, so a rerun of the same run date
+    leaves the same history and every other period untouched.
+    """
+    fresh = run.report().select(*HISTORY_COLUMNS).distinct()
+    (
+        fresh.repartition("ref_year", "ref_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ref_year", "ref_month")
+        .parquet(path)
+    )
+
+
 def run_months(first: date, last: date) -> list[date]:
     """Run dates that bill each month from ``first``'s month through ``last``'s month."""
     out = []

@@ -108,14 +108,23 @@ def _writer(df: DataFrame, sep: str, records: int, *, quoted: bool):
 
 
 def export_delimited(
-    df: DataFrame, destinations: list[str], sep: str = ",", max_bytes: int = MAX_FILE_BYTES
+    df: DataFrame,
+    destinations: list[str],
+    sep: str = ",",
+    max_bytes: int = MAX_FILE_BYTES,
+    *,
+    serial_order: list[str] | None = None,
 ) -> ExportStats:
     """Delimited text with a header and no quoting, written to every destination folder.
 
     Values holding the separator or a line break would corrupt unquoted text, so the export is
     rejected before anything is written. The rows are computed once and reused for every
-    destination.
+    destination. ``serial_order`` writes through a single task sorted by those columns, for
+    consumers that need one ordered sequence of files; the stages before it stay parallel. By
+    default every task writes its own files.
     """
+    if serial_order is not None:
+        df = df.repartition(1).sortWithinPartitions(*serial_order)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, widest, unsafe = _scan(cached, sep, reject_unsafe=True, quoted=False)

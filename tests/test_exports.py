@@ -119,3 +119,30 @@ def test_export_log_appends(spark, scratch):
     append_export_log(spark, f"{scratch}/log", "p1", "label", datetime(2024, 1, 1))
     append_export_log(spark, f"{scratch}/log", "p2", "label", datetime(2024, 1, 2))
     assert sorted(r.path for r in spark.read.parquet(f"{scratch}/log").collect()) == ["p1", "p2"]
+
+
+def test_serial_export_is_one_ordered_sequence(spark, scratch):
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(300, 0, -1)], "k int, v string").repartition(4)
+    export_delimited(df, [f"{scratch}/serial"], ",", max_bytes=1000, serial_order=["k"])
+    files = _lines(f"{scratch}/serial")
+    keys = [int(line.split(",")[0]) for f in files for line in f[1:]]
+    assert keys == list(range(1, 301)) and len(files) > 1
+
+
+def test_history_save_replaces_only_the_run_month(spark, data_root, scratch):
+    from tagledger.plans.billing import BillingRun, save_period_verdicts
+    from tagledger.sources.tables import Tables
+    source = f"{data_root}/sf0.1"
+    path = f"{scratch}/history"
+    t = Tables(spark, source)
+    t.replacement_log.where("ref_year IS NOT NULL AND ref_month IS NOT NULL").write.partitionBy(
+        "ref_year", "ref_month").parquet(path)
+    before = {(r.ref_year, r.ref_month): r.n for r in
+              spark.read.parquet(path).groupBy("ref_year", "ref_month").count().withColumnRenamed("count", "n").collect()}
+    run = BillingRun(t)
+    save_period_verdicts(run, path)
+    save_period_verdicts(BillingRun(t), path)
+    after = {(r.ref_year, r.ref_month): r.n for r in
+             spark.read.parquet(path).groupBy("ref_year", "ref_month").count().withColumnRenamed("count", "n").collect()}
+    assert {k: v for k, v in after.items() if k != (2024, 6)} == {k: v for k, v in before.items() if k != (2024, 6)}
+    assert after[(2024, 6)] == run.report().select("order_no", "reason").distinct().count()
