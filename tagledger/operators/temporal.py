@@ -80,16 +80,18 @@ def prefix_extreme(
     staged = rows.withColumn("_o", o).withColumn("_b", b).withColumn(
         "_v", F.when(contributes & keyed, value)
     )
-    # Level 1: one summary row per (key, bucket); the value of all earlier buckets of the key.
-    blocks = staged.where(keyed).groupBy(*by, "_b").agg(agg("_v").alias("_bv"))
-    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select(*by, "_b", agg("_bv").over(earlier).alias("_prior"))
-    # Level 2: running value inside the block; peers (equal order) count unless strict.
+    # Level 2: running value inside each (key, bucket) block; peers (equal order) count unless
+    # strict. This is the only step that shuffles the rows themselves.
     frame_end = -1 if strict else Window.currentRow
     inside = Window.partitionBy(*by, "_b").orderBy("_o").rangeBetween(
         Window.unboundedPreceding, frame_end
     )
     scanned = staged.withColumn("_in", agg("_v").over(inside))
+    # Level 1: one summary row per block, aggregated where the blocks already are (no shuffle),
+    # then the value of all earlier blocks of the key from a window over the small summaries.
+    blocks = scanned.where(keyed).groupBy(*by, "_b").agg(agg("_v").alias("_bv"))
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.select(*by, "_b", agg("_bv").over(earlier).alias("_prior"))
     joined = scanned.join(prior, [*by, "_b"], "left")
     result = F.when(keyed, best(F.col("_prior"), F.col("_in")))
     return joined.withColumn(out, result).drop("_o", "_b", "_v", "_in", "_prior")

@@ -288,12 +288,10 @@ def activation_after(
     )
 
 
-def replacement_candidates(
-    orders: DataFrame, acts: DataFrame, as_of: date, cfg: BillingConfig
-) -> DataFrame:
-    """This month's replacement orders with the activation each created."""
+def candidate_orders(orders: DataFrame, as_of: date, cfg: BillingConfig) -> DataFrame:
+    """This month's replacement orders from accepted origins and channels."""
     start = month_start_of(last_day(as_of))
-    c = orders.where(
+    return orders.where(
         matches("campaign", cfg.candidate_campaign_ilike, ignore_case=True)
         & not_matches("channel", cfg.excluded_channel_ilike, ignore_case=True)
         & (F.col("is_replacement") == 1)
@@ -301,7 +299,13 @@ def replacement_candidates(
         & (F.col("order_date") < lit_date(as_of))
         & (F.col("order_date") >= lit_date(start))
     )
-    return activation_after(c, acts, "nfc", "order_date").distinct()
+
+
+def replacement_candidates(
+    orders: DataFrame, acts: DataFrame, as_of: date, cfg: BillingConfig
+) -> DataFrame:
+    """This month's replacement orders with the activation each created."""
+    return activation_after(candidate_orders(orders, as_of, cfg), acts, "nfc", "order_date").distinct()
 
 
 def one_tag_per_order(candidates: DataFrame, prefer_activated: bool = False) -> DataFrame:
@@ -619,7 +623,10 @@ class BillingRun:
 
     @_stage
     def candidates(self) -> DataFrame:
-        return replacement_candidates(self.orders(), self.activations(), self.as_of, self.cfg)
+        # The month's orders are few and feed both the key pruning and the lookup: compute once.
+        checkpoint_dir(self.t.spark)
+        month = candidate_orders(self.orders(), self.as_of, self.cfg).checkpoint(eager=True)
+        return activation_after(month, self.activations(), "nfc", "order_date").distinct()
 
     @_stage
     def picked(self) -> DataFrame:
