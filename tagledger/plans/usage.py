@@ -31,9 +31,16 @@ TXN_COLUMNS = [
 ]
 
 
-def current_versions(txns: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: the version with the greatest ``posted_ts``."""
-    return latest_per_key(txns.select(*TXN_COLUMNS), ["txn_id"], "posted_ts", nulls_win=False)
+def current_versions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``txn_id``: the version with the greatest ``posted_ts``.
+
+    ``columns`` narrows the carried payload to what the caller reads, so totals never shuffle the
+    long gateway references; differing versions tied on ``posted_ts`` may then resolve to another,
+    equally current, version.
+    """
+    keep = columns or TXN_COLUMNS
+    cols = ["txn_id", "posted_ts", *[c for c in keep if c not in ("txn_id", "posted_ts")]]
+    return latest_per_key(txns.select(*cols), ["txn_id"], "posted_ts", nulls_win=False)
 
 
 def first_versions(txns: DataFrame) -> DataFrame:
@@ -140,12 +147,18 @@ def run_txn_upsert_latest(spark: SparkSession, source: str) -> DataFrame:
     return current_versions(Tables(spark, source).toll_txns)
 
 
+TOTALS_COLUMNS = ["reference_date", "merchant_id", "subscription_id", "amount", "discount"]
+USAGE_COLUMNS = ["subscription_id", "txn_ts", "kind", "amount", "discount"]
+
+
 def run_daily_merchant_totals(spark: SparkSession, source: str) -> DataFrame:
-    return daily_merchant_totals(current_versions(Tables(spark, source).toll_txns))
+    txns = Tables(spark, source).toll_txns
+    return daily_merchant_totals(current_versions(txns, TOTALS_COLUMNS))
 
 
 def run_subscription_monthly_usage(spark: SparkSession, source: str) -> DataFrame:
-    return subscription_monthly_usage(current_versions(Tables(spark, source).toll_txns))
+    txns = Tables(spark, source).toll_txns
+    return subscription_monthly_usage(current_versions(txns, USAGE_COLUMNS))
 
 
 def run_quarantine_bad_txns(spark: SparkSession, source: str) -> DataFrame:
