@@ -149,3 +149,12 @@ def test_partner_members_and_filter(spark):
     usage = spark.createDataFrame([(10, 1.0), (10, 2.0), (30, 3.0), (None, 4.0)], "subscription_id long, amount double")
     kept = restrict_to_members(usage, partner_members(contracts, links, 1))
     assert sorted(r.amount for r in kept.collect()) == [1.0, 2.0]
+
+
+def test_catalog_runs_a_report_for_another_run_date(spark, data_root):
+    from tagledger.catalog import REPORTS, run_report
+    assert "replacement_billing" in REPORTS
+    june = run_report(spark, "monthly_tag_snapshot", f"{data_root}/sf0.001", date(2024, 6, 1))
+    assert {(r.ref_year, r.ref_month) for r in june.collect()} <= {(2024, 6)}
+    rows = run_report(spark, "approved_orders", f"{data_root}/sf0.001", date(2024, 6, 1)).collect()
+    assert all(r.order_date < date(2024, 6, 1) for r in rows)
