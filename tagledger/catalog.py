@@ -24,6 +24,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "approved_orders": orders.run_approved_orders,
     "order_counter_extract": orders.run_order_counter_extract,
     "order_counter_extract_price_free": orders.run_order_counter_extract_price_free,
+    "order_fulfilment_lag": orders.run_order_fulfilment_lag,
     "monthly_tag_snapshot": snapshot.run_monthly_tag_snapshot,
     "monthly_tag_snapshot_backfill": snapshot.run_snapshot_backfill,
     "cohort_entries": cohorts.run_cohort_entries,

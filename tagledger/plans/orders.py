@@ -193,3 +193,40 @@ def export_order_counter_extract(
     export_delimited(rows, paths, ",", max_bytes=max_bytes)
     append_export_log(spark, log_path, paths[0], label, exported_at or datetime.now())
     return paths
+
+
+def order_fulfilment_lag(extract_rows: DataFrame) -> DataFrame:
+    """Per order month: orders, how many were delivered and activated, and the approximate median
+    and 90th percentile of days from order to delivery and from delivery to activation.
+
+    Percentiles keep a bounded summary per month (``percentile_approx``), so a busy month costs no
+    more memory than a quiet one.
+    """
+    to_delivery = F.datediff("delivery_date", "order_date")
+    to_activation = F.datediff("activation_date", "delivery_date")
+    grouped = extract_rows.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("delivery_date").alias("delivered"),
+        F.count("activation_date").alias("activated"),
+        F.percentile_approx(to_delivery, [0.5, 0.9], 10_000).alias("_d"),
+        F.percentile_approx(to_activation, [0.5, 0.9], 10_000).alias("_a"),
+    )
+    return grouped.select(
+        "month",
+        "orders",
+        "delivered",
+        "activated",
+        F.col("_d")[0].alias("delivery_days_p50"),
+        F.col("_d")[1].alias("delivery_days_p90"),
+        F.col("_a")[0].alias("activation_days_p50"),
+        F.col("_a")[1].alias("activation_days_p90"),
+    )
+
+
+def run_order_fulfilment_lag(
+    spark: SparkSession, source: str, cfg: OrderExtractConfig = OrderExtractConfig()
+) -> DataFrame:
+    t = Tables(spark, source)
+    approved = approved_orders(t.tag_orders, t.shipment_tags, cfg.as_of, cfg)
+    rows = order_extract_rows(attach_activation(approved, t.activations, cfg.as_of), cfg)
+    return order_fulfilment_lag(rows)

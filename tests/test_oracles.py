@@ -63,3 +63,32 @@ def test_full_billing_equals_its_stepwise_sql_at_a_larger_size(spark, data_root)
     expected = duck_rows((SQL_DIR / "replacement_billing.sql").read_text(), source)
     assert len(expected) > 10
     assert_same_bag(got, expected)
+
+
+def test_fulfilment_lag_counts_and_percentiles(spark, data_root):
+    source = f"{data_root}/sf0.1"
+    got = {r.month: r for r in orders.run_order_fulfilment_lag(spark, source).collect()}
+    rows = orders.run_order_counter_extract(spark, source).collect()
+    by_month = {}
+    for r in rows:
+        by_month.setdefault(r.order_date.replace(day=1), []).append(r)
+    assert set(got) == set(by_month)
+
+    def within(values, p, est):
+        values = sorted(values)
+        if not values:
+            return est is None
+        n = len(values)
+        rank = next(i for i in range(n) if i + 1 >= p * n)
+        lo, hi = max(0, rank - 1 - int(0.01 * n)), min(n - 1, rank + 1 + int(0.01 * n))
+        return values[lo] <= est <= values[hi]
+
+    for month, rs in by_month.items():
+        g = got[month]
+        assert g.orders == len(rs)
+        assert g.delivered == sum(r.delivery_date is not None for r in rs)
+        assert g.activated == sum(r.activation_date is not None for r in rs)
+        dd = [(r.delivery_date - r.order_date).days for r in rs if r.delivery_date]
+        ad = [(r.activation_date - r.delivery_date).days for r in rs if r.activation_date and r.delivery_date]
+        assert within(dd, 0.5, g.delivery_days_p50) and within(dd, 0.9, g.delivery_days_p90)
+        assert within(ad, 0.5, g.activation_days_p50) and within(ad, 0.9, g.activation_days_p90)
