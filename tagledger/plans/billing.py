@@ -199,10 +199,14 @@ def root_origins(
 ) -> DataFrame:
     """Per root activation: floored activation date and origin campaign (order, else promotion)."""
     roots = acts.where(F.col("parent_id").isNull()).withColumn("_nfc", F.upper("nfc"))
+    # Only distinct (code, campaign) pairs matter for the labels, so both sides are reduced first:
+    # a popular tag code then joins a handful of campaigns, not every order and promotion row.
     o = orders.select(F.upper("nfc").alias("_nfc"), F.col("campaign").alias("_order_campaign"))
-    o = o.where(F.col("_nfc").isNotNull())
-    p = promos.where(matches("campaign", cfg.promo_campaign_ilike, ignore_case=True)).select(
-        F.upper("nfc").alias("_nfc"), F.col("campaign").alias("_promo_campaign")
+    o = o.where(F.col("_nfc").isNotNull()).distinct()
+    p = (
+        promos.where(matches("campaign", cfg.promo_campaign_ilike, ignore_case=True))
+        .select(F.upper("nfc").alias("_nfc"), F.col("campaign").alias("_promo_campaign"))
+        .distinct()
     )
     return (
         roots.join(o, "_nfc", "left")

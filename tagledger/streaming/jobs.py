@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from tagledger.config import ParkingConfig, StreamConfig
 from tagledger.functions.columns import day_of, lit_ts, month_start
 from tagledger.schemas import AUTHORIZATIONS, TOLL_TXNS
+from tagledger.session import checkpoint_dir
 from tagledger.plans.usage import TXN_COLUMNS, first_versions
 
 
@@ -103,6 +105,14 @@ class FirstSeenTable:
         return rows.select("txn_id")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read twice (first versions and the time mark): keep it for the batch.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = self._latest_seen(spark, batch_id)
         on_time = batch.where(
@@ -188,7 +198,7 @@ def parking_feed_stream(
     also the event time, so de-duplication state is dropped once the watermark passes the day.
     """
     group = merchants.where(F.col("group_id") == cfg.group_id).select("merchant_id")
-    known = activations.select("subscription_id").distinct()
+    known = activations.select("subscription_id")
     since = lit_ts(cfg.start)
     cols = [day_of("entry_ts").alias("day"), "txn_id", "amount", "subscription_id"]
     t = (
@@ -225,7 +235,11 @@ def stream_parking_activity_feed(
 ) -> str:
     txns = _file_stream(spark, txn_folder, TOLL_TXNS, stream_cfg)
     auths = _file_stream(spark, auth_folder, AUTHORIZATIONS, stream_cfg)
-    feed = parking_feed_stream(txns, auths, merchants, activations, cfg, stream_cfg.lateness)
+    # Static sides are re-evaluated in every micro-batch; the distinct subscription list is
+    # computed once and read from the shared checkpoint folder instead.
+    checkpoint_dir(spark)
+    known = activations.select("subscription_id").distinct().checkpoint(eager=True)
+    feed = parking_feed_stream(txns, auths, merchants, known, cfg, stream_cfg.lateness)
     return _run_to_sink(feed, target, checkpoint)
 
 
