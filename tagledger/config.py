@@ -10,7 +10,7 @@ then relabel respecting case.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 # Run date of the shipped configuration; callers pass their own for real runs.
@@ -106,6 +106,8 @@ class ParkingConfig:
 class StreamConfig:
     """Streaming jobs over arriving transaction files."""
 
+    # Transactions arriving later than this after their transaction time are dropped.
     lateness: str = "45 days"
+    # Optional watermark on the parking feed's day; None keeps every distinct row exactly.
+    feed_lateness: str | None = None
     max_files_per_trigger: int = 32
-    extra: dict = field(default_factory=dict)

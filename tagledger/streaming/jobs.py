@@ -63,20 +63,24 @@ class FirstSeenTable:
 
     A micro-batch may hold several versions of one id, so the batch is first reduced to the
     earliest posted version per id (an aggregation). Ids already in the table are then removed
-    with an anti-join against the table's ids. The table is the state: it is partitioned by
-    ``batch_id`` and by the transaction month, and the lookup reads only months inside the lateness
-    horizon (partition pruning), the same rule as a watermark: a row whose transaction time is
-    older than the latest time seen minus the lateness is late and dropped, and ids older than twice
-    the lateness can no longer be matched.
+    with an anti-join against the table's ids, so each id is written once. The table is the state:
+    it is partitioned by ``batch_id`` and by transaction month. Rows arriving more than the
+    lateness after their transaction time are late and dropped.
+
+    The lookup reads every stored id by default, which is exact whatever the versions' transaction
+    times are. ``state_months`` narrows it to the transaction months within that many months of the
+    latest time seen (partition pruning); that is safe only when all versions of a transaction share
+    its transaction time.
 
     Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed after a
     failure rewrites the same rows instead of adding them again.
     """
 
-    def __init__(self, path: str, lateness: str):
+    def __init__(self, path: str, lateness: str, state_months: int | None = None):
         self.path = path.rstrip("/")
         self.lateness = lateness
         self.days = _lateness_days(lateness)
+        self.state_months = state_months
 
     @property
     def rows_path(self) -> str:
@@ -123,7 +127,8 @@ class FirstSeenTable:
             watermark = latest - timedelta(days=self.days)
             bound = F.lit(watermark.isoformat(sep=" ")).cast(T.TimestampNTZType())
             on_time = on_time.where(F.col("txn_ts") >= bound)
-            since_day = (latest - timedelta(days=2 * self.days)).date()
+            if self.state_months is not None:
+                since_day = (latest - timedelta(days=31 * self.state_months)).date()
         earliest = first_versions(on_time)
         seen = self._seen_ids(spark, batch_id, since_day)
         fresh = earliest if seen is None else earliest.join(seen, "txn_id", "left_anti")
@@ -190,12 +195,14 @@ def parking_feed_stream(
     merchants: DataFrame,
     activations: DataFrame,
     cfg: ParkingConfig = ParkingConfig(),
-    lateness: str = "45 days",
+    lateness: str | None = None,
 ) -> DataFrame:
     """The parking activity feed from two streams joined to static dimensions.
 
-    Each branch keeps a row the first time its (day, id, amount, subscription) is seen; the day is
-    also the event time, so de-duplication state is dropped once the watermark passes the day.
+    Each branch keeps a row the first time its (day, id, amount, subscription) is seen. Without
+    ``lateness`` the de-duplication state holds every distinct feed row, which is exact however
+    late a row arrives; with it the day is also the event time, state is dropped once the watermark
+    passes the day, and rows arriving later than that are dropped.
     """
     group = merchants.where(F.col("group_id") == cfg.group_id).select("merchant_id")
     known = activations.select("subscription_id")
@@ -214,7 +221,10 @@ def parking_feed_stream(
         .select(*cols)
         .withColumn("source", F.lit("authorizations"))
     )
-    keyed = t.unionByName(a).withColumn("_day_ts", F.col("day").cast(T.TimestampType()))
+    stacked = t.unionByName(a)
+    if lateness is None:
+        return stacked.dropDuplicates(["source", "day", "txn_id", "amount", "subscription_id"])
+    keyed = stacked.withColumn("_day_ts", F.col("day").cast(T.TimestampType()))
     return (
         keyed.withWatermark("_day_ts", lateness)
         .dropDuplicates(["source", "_day_ts", "txn_id", "amount", "subscription_id"])
@@ -239,7 +249,7 @@ def stream_parking_activity_feed(
     # computed once and read from the shared checkpoint folder instead.
     checkpoint_dir(spark)
     known = activations.select("subscription_id").distinct().checkpoint(eager=True)
-    feed = parking_feed_stream(txns, auths, merchants, known, cfg, stream_cfg.lateness)
+    feed = parking_feed_stream(txns, auths, merchants, known, cfg, stream_cfg.feed_lateness)
     return _run_to_sink(feed, target, checkpoint)
 
 

@@ -95,3 +95,36 @@ def test_parking_feed_stream_equals_batch_feed(spark, scratch):
         merchants, activations.withColumn("x", F.lit(1)), cfg,
     )
     assert_same_bag([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_first_seen_dedups_versions_with_different_transaction_times(spark, scratch):
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    cfg = StreamConfig(max_files_per_trigger=1)
+    write_file(spark, src, [txn(1, 2, "5.00")], TOLL_TXNS, 0)
+    # Much later files move the latest transaction time months ahead.
+    write_file(spark, src, [txn(2, 24 * 120, "6.00", txn_h=24 * 120 - 5)], TOLL_TXNS, 1)
+    # A correction of transaction 1 re-sent with a new transaction time, on time for that time.
+    write_file(spark, src, [txn(1, 24 * 121, "5.50", txn_h=24 * 121 - 1)], TOLL_TXNS, 2)
+    jobs.stream_txn_first_seen(spark, src, out, ck, cfg)
+    got = {r.txn_id: r.amount for r in jobs.read_first_seen(spark, out).collect()}
+    assert got == {1: Decimal("5.00"), 2: Decimal("6.00")}
+
+
+def test_feed_keeps_a_new_row_arriving_long_after_its_day(spark, scratch):
+    merchants = spark.createDataFrame(
+        [(30, 30, "G", "T", "parking", True)],
+        "merchant_id long, group_id int, group_name string, trade_name string, category string, is_affiliate boolean",
+    )
+    activations = spark.createDataFrame([(7,)], "subscription_id long")
+    early = txn(1, 1, "5.00")
+    later = txn(2, 24 * 90, "6.00", txn_h=24 * 90 - 1)
+    very_late = txn(3, 24 * 91, "7.00", txn_h=0)  # entry on the first day, arriving 91 days later
+    for i, row in enumerate([early, later, very_late]):
+        write_file(spark, f"{scratch}/t", [row], TOLL_TXNS, i)
+    write_file(spark, f"{scratch}/a", [(9, 7, 30, T0, Decimal("1.00"), "approved")], AUTHORIZATIONS, 0)
+    out = jobs.stream_parking_activity_feed(
+        spark, f"{scratch}/t", f"{scratch}/a", merchants, activations, f"{scratch}/out", f"{scratch}/ck",
+        ParkingConfig(start=T0.date()), StreamConfig(max_files_per_trigger=1),
+    )
+    ids = sorted(r.txn_id for r in jobs.read_sink(spark, out).where("source = 'transactions'").collect())
+    assert ids == [1, 2, 3]
