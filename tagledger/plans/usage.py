@@ -40,7 +40,8 @@ def current_versions(txns: DataFrame, columns: list[str] | None = None) -> DataF
     """
     keep = columns or TXN_COLUMNS
     cols = ["txn_id", "posted_ts", *[c for c in keep if c not in ("txn_id", "posted_ts")]]
-    return latest_per_key(txns.select(*cols), ["txn_id"], "posted_ts", nulls_win=False)
+    latest = latest_per_key(txns.select(*cols), ["txn_id"], "posted_ts", nulls_win=False)
+    return latest.select(*[c for c in TXN_COLUMNS if c in cols])
 
 
 def first_versions(txns: DataFrame) -> DataFrame:
