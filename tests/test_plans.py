@@ -48,16 +48,26 @@ def test_plan_has_no_pairwise_join_or_python(spark, data_root, name):
         assert op not in plan, f"{name} uses {op}"
 
 
+def _gathers(plan: str) -> list[str]:
+    """Single-partition exchanges, except those merging a runtime bloom filter, a fixed-size
+    sketch that the optimizer builds to prune a join's large side."""
+    lines = plan.splitlines()
+    return [
+        line for i, line in enumerate(lines)
+        if "SinglePartition" in line and "bloom_filter_agg" not in lines[i - 1]
+    ]
+
+
 @pytest.mark.parametrize("name", sorted(set(BATCH) - {"order_counter_extract", "parking_month_coverage"}))
 def test_no_single_partition_exchange(spark, data_root, name):
     plan = _plan(BATCH[name](spark, f"{data_root}/sf0.001"))
-    assert "SinglePartition" not in plan, name
+    assert not _gathers(plan), name
 
 
 def test_numbering_gathers_only_range_counts(spark, data_root):
     plan = _plan(orders.run_order_counter_extract(spark, f"{data_root}/sf0.001"))
     # The only single-partition step is the window over one count per range.
-    assert plan.count("SinglePartition") <= 1
+    assert len(_gathers(plan)) <= 1
 
 
 def test_revenue_scan_is_pruned_and_filtered(spark, data_root):
