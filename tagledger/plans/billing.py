@@ -360,9 +360,9 @@ def card_at_order(
         .where(F.col("document").isNotNull())
         .distinct()
     )
-    b = bridge.where(F.col("document").isNotNull()).join(
-        o.select("document").distinct(), "document", "left_semi"
-    )
+    b = bridge.where(F.col("document").isNotNull())
+    if prune_events:
+        b = b.join(o.select("document").distinct(), "document", "left_semi")
     o = o.join(b.select("document").distinct(), "document", "left_semi").withColumn(
         "_at", midnight("order_date")
     )
@@ -538,7 +538,10 @@ def replacement_report(
 ) -> DataFrame:
     """Final rows: old tag (declared replaced id), new tag and its activation, period, run time."""
     d = last_day(as_of)
-    stamp = F.lit(run_ts).cast(T.TimestampNTZType()) if run_ts else lit_ts(as_of)
+    # Wall-clock text cast to a timestamp without zone, so no time zone can shift the stamp.
+    stamp = (
+        F.lit(run_ts.isoformat(sep=" ")).cast(T.TimestampNTZType()) if run_ts else lit_ts(as_of)
+    )
     # Only the activations the month's rows point at are looked up; the id set is small, so the
     # semi-joins broadcast it instead of shuffling the activation table.
     ids = priced.select(F.col("replaced_id").alias("subscription_id")).unionByName(

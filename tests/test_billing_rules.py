@@ -91,3 +91,11 @@ def test_one_tag_per_order_unactivated_tag_wins_and_null_codes_match(spark):
     assert got == [(1, "BB"), (1, "bb"), (2, None), (3, "ee")]
     preferred = sorted((r.order_no, r.nfc) for r in one_tag_per_order(df, prefer_activated=True).collect())
     assert preferred == [(1, "aa"), (2, None), (3, "ee")]
+
+
+def test_report_stamps_the_given_run_time(spark, data_root):
+    from tagledger.plans.billing import BillingRun
+    from tagledger.sources.tables import Tables
+    run = BillingRun(Tables(spark, f"{data_root}/sf0.1"), run_ts=datetime(2024, 7, 1, 5, 30))
+    stamps = {r.processed_at for r in run.report().select("processed_at").distinct().collect()}
+    assert stamps == {datetime(2024, 7, 1, 5, 30)}
