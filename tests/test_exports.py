@@ -146,3 +146,36 @@ def test_history_save_replaces_only_the_run_month(spark, data_root, scratch):
              spark.read.parquet(path).groupBy("ref_year", "ref_month").count().withColumnRenamed("count", "n").collect()}
     assert {k: v for k, v in after.items() if k != (2024, 6)} == {k: v for k, v in before.items() if k != (2024, 6)}
     assert after[(2024, 6)] == run.report().select("order_no", "reason").distinct().count()
+
+
+def test_keyed_table_merge_law(spark, scratch):
+    """Merging batches in version order equals one pass, however the input is split; merging a
+    batch twice changes nothing."""
+    import random
+    from decimal import Decimal
+    from tagledger.plans.usage import current_versions
+    from tagledger.schemas import TOLL_TXNS
+    from tagledger.sinks.keyed import KeyedTable
+
+    rnd = random.Random(5)
+    base = datetime(2024, 3, 1)
+    rows = []
+    for i in range(400):
+        tid = rnd.randint(1, 120)
+        posted = base.replace(hour=rnd.randint(0, 23), minute=rnd.choice([0, 30]))
+        rows.append((tid, rnd.choice([1, 2, None]), 30, "toll", base, base.date(), None, posted,
+                     Decimal(rnd.randint(1, 9)), None, "g"))
+    rows += rows[:20]  # verbatim replays
+    df = spark.createDataFrame(rows, TOLL_TXNS)
+    expected = sorted(map(tuple, current_versions(df).collect()), key=str)
+    ordered = sorted(rows, key=lambda r: r[7])
+    for cuts in ([], [100], [50, 51, 300]):
+        table = KeyedTable(f"{scratch}/t{len(cuts)}", ["txn_id"], "posted_ts", buckets=4)
+        bounds = [0, *cuts, len(ordered)]
+        for a, b in zip(bounds, bounds[1:]):
+            batch = spark.createDataFrame(ordered[a:b], TOLL_TXNS)
+            table.merge(batch)
+            if a == 0:
+                table.merge(batch)  # a rerun of the same batch
+        got = sorted(map(tuple, table.read(spark).select(*TOLL_TXNS.fieldNames()).collect()), key=str)
+        assert got == expected
