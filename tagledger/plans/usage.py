@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagledger.functions.columns import month_start
 from tagledger.operators.dedup import earliest_per_key, latest_per_key
+from tagledger.session import checkpoint_dir
 from tagledger.sources.tables import Tables
 
 TXN_COLUMNS = [
@@ -91,6 +92,16 @@ def with_quarantine_reason(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     return judged.withColumn("reason", quarantine_reason()).select(*TXN_COLUMNS, "reason")
 
 
+def write_quarantine_split(judged: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write rows passing every check to ``clean_path`` and failing rows, with their reason, to
+    ``quarantine_path``. Each row is judged once (the judged rows are checkpointed), so the two
+    tables together hold exactly the input rows."""
+    checkpoint_dir(judged.sparkSession)
+    judged = judged.checkpoint(eager=True)
+    judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+
 def approx_distinct_subscriptions(
     txns: DataFrame, rsd: float = 0.01, exact_below: int = 1000
 ) -> DataFrame:
@@ -168,6 +179,14 @@ def run_quarantine_bad_txns(spark: SparkSession, source: str) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def split_bad_txns(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
+    """Check every transaction row and write the clean and quarantine tables."""
+    t = Tables(spark, source)
+    write_quarantine_split(
+        with_quarantine_reason(t.toll_txns, t.dimension("merchants")), clean_path, quarantine_path
+    )
+
+
 def run_approx_distinct_subscriptions(spark: SparkSession, source: str) -> DataFrame:
     return approx_distinct_subscriptions(Tables(spark, source).toll_txns)
 

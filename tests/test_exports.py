@@ -179,3 +179,15 @@ def test_keyed_table_merge_law(spark, scratch):
                 table.merge(batch)  # a rerun of the same batch
         got = sorted(map(tuple, table.read(spark).select(*TOLL_TXNS.fieldNames()).collect()), key=str)
         assert got == expected
+
+
+def test_quarantine_split_keeps_every_row_once(spark, data_root, scratch):
+    from collections import Counter
+    from tagledger.plans.usage import split_bad_txns
+    source = f"{data_root}/odd"
+    split_bad_txns(spark, source, f"{scratch}/clean", f"{scratch}/bad")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert bad.where("reason IS NULL").count() == 0
+    together = Counter(map(tuple, clean.collect())) + Counter(map(tuple, bad.drop("reason").collect()))
+    assert together == Counter(map(tuple, spark.read.parquet(f"{source}/toll_txns.parquet").collect()))
