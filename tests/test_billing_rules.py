@@ -3,7 +3,6 @@
 import random
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from tagledger.plans.billing import card_at_order, limit_free_replacements, one_tag_per_order
 

@@ -4,7 +4,6 @@ import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagledger.operators.chains import resolve_chains
 from tagledger.operators.dedup import earliest_per_key, latest_per_key, top_value_per_key
