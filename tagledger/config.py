@@ -1,7 +1,8 @@
 """Parameters of the reports: run date, campaign patterns, ids, labels and fees.
 
 Every report takes an explicit run date (``as_of``), the day the report is run for. ``D`` below is
-``as_of - 1 day``, the last complete day. Nothing in the library reads the clock.
+``as_of - 1 day``, the last complete day. No report reads the clock; only the export log stamps
+the time of an export when the caller gives none.
 
 Patterns use SQL ``LIKE`` syntax. Whether a pattern is matched ignoring case is part of each
 field's name (``*_ilike``) because the reports differ on purpose: some filter ignoring case and
