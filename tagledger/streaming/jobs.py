@@ -72,8 +72,10 @@ class FirstSeenTable:
     latest time seen (partition pruning); that is safe only when all versions of a transaction share
     its transaction time.
 
-    Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed after a
-    failure rewrites the same rows instead of adding them again.
+    Each batch also writes the daily totals of the transactions it saw first (a small delta per
+    day and merchant), so running totals are the sum of the deltas, maintained as the stream
+    advances. Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed
+    after a failure rewrites the same rows and deltas instead of adding them again.
     """
 
     def __init__(self, path: str, lateness: str, state_months: int | None = None):
@@ -90,6 +92,10 @@ class FirstSeenTable:
     def marks_path(self) -> str:
         return f"{self.path}/marks"
 
+    @property
+    def totals_path(self) -> str:
+        return f"{self.path}/daily_totals"
+
     def _latest_seen(self, spark: SparkSession, batch_id: int):
         try:
             marks = spark.read.parquet(self.marks_path).where(F.col("batch_id") < batch_id)
@@ -141,6 +147,16 @@ class FirstSeenTable:
             .partitionBy("batch_id", "event_month")
             .parquet(self.rows_path)
         )
+        written = spark.read.parquet(self.rows_path).where(F.col("batch_id") == batch_id)
+        delta = daily_totals_from_first_seen(written.select(*TXN_COLUMNS))
+        (
+            delta.withColumn("batch_id", F.lit(batch_id))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.totals_path)
+        )
         mark = batch.agg(F.max("txn_ts").alias("max_txn_ts")).withColumn("batch_id", F.lit(batch_id))
         (
             mark.write.mode("overwrite")
@@ -182,6 +198,14 @@ def read_first_seen(spark: SparkSession, target: str, cfg: StreamConfig = Stream
     return FirstSeenTable(target, cfg.lateness).read(spark)
 
 
+def read_daily_totals(spark: SparkSession, target: str, cfg: StreamConfig = StreamConfig()) -> DataFrame:
+    """Running daily totals per merchant: the sum of the per-batch deltas written by the job."""
+    deltas = spark.read.parquet(FirstSeenTable(target, cfg.lateness).totals_path)
+    return deltas.groupBy("day", "merchant_id").agg(
+        F.sum("txn_count").cast("bigint").alias("txn_count"), F.sum("gross").alias("gross")
+    )
+
+
 def daily_totals_from_first_seen(first_seen: DataFrame) -> DataFrame:
     """Per transaction day and merchant: counted transactions and their gross amount."""
     return first_seen.groupBy(day_of("txn_ts").alias("day"), "merchant_id").agg(

@@ -66,8 +66,9 @@ def test_first_seen_keeps_smallest_posted_version_across_batches_and_restarts(sp
     # Rerunning with nothing new changes nothing.
     jobs.stream_txn_first_seen(spark, src, out, ck, cfg)
     assert jobs.read_first_seen(spark, out).count() == 3
-    totals = jobs.daily_totals_from_first_seen(jobs.read_first_seen(spark, out)).collect()
+    totals = jobs.read_daily_totals(spark, out).collect()
     assert sum(r.txn_count for r in totals) == 3
+    assert sum(r.gross for r in totals) == Decimal("12.00")
 
 
 def test_parking_feed_stream_equals_batch_feed(spark, scratch):
