@@ -157,3 +157,26 @@ def test_catalog_runs_a_report_for_another_run_date(spark, data_root):
     assert {(r.ref_year, r.ref_month) for r in june.collect()} <= {(2024, 6)}
     rows = run_report(spark, "approved_orders", f"{data_root}/sf0.001", date(2024, 6, 1)).collect()
     assert all(r.order_date < date(2024, 6, 1) for r in rows)
+
+
+def test_latest_per_key_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from([None, 1, 2, 3]), st.one_of(st.none(), st.integers(0, 5)),
+                    st.integers(0, 3))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=30))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k int, o int, v int")
+        got = {(r.k, r.o, r.v) for r in latest_per_key(df, ["k"], "o").collect()}
+        expected = set()
+        for key in {r[0] for r in rows}:
+            group = [r for r in rows if r[0] == key]
+            nulls = [r for r in group if r[1] is None]
+            pool = nulls or [r for r in group if r[1] == max(r[1] for r in group)]
+            expected.add(max(pool, key=lambda r: r[2]))
+        assert got == expected
+
+    check()
