@@ -180,3 +180,10 @@ def test_latest_per_key_property(spark):
         assert got == expected
 
     check()
+
+
+def test_catalog_command_line_writes_the_report(spark, data_root, scratch):
+    from tagledger.catalog import main
+    main(["parking_month_coverage", f"{data_root}/sf0.01", f"{scratch}/coverage"])
+    months = [r.month for r in spark.read.parquet(f"{scratch}/coverage").collect()]
+    assert months and len(months) == len(set(months))
