@@ -72,16 +72,14 @@ def jump(state: DataFrame) -> DataFrame:
 
 
 def resolve_chains(
-    edges: DataFrame, node: str = "subscription_id", parent: str = "parent_id", max_rounds: int = 64
+    edges: DataFrame, node: str = "subscription_id", parent: str = "parent_id"
 ) -> DataFrame:
     """(node, resolved_root, depth); NULL for nodes with conflicting parents, on or below a cycle,
     or below such a node."""
     checkpoint_dir(edges.sparkSession)
     state = initial_state(edges, node, parent).checkpoint(eager=True)
     pending = state.where(F.col("status") == PENDING).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         state = jump(state).checkpoint(eager=True)
         now = state.where(F.col("status") == PENDING).count()
         if now == pending:

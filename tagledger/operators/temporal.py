@@ -77,8 +77,10 @@ def prefix_extreme(
     for k in by:
         keyed = keyed & F.col(k).isNotNull()
     keyed = keyed & F.col(order).isNotNull()
-    staged = rows.withColumn("_o", o).withColumn("_b", b).withColumn(
-        "_v", F.when(contributes & keyed, value)
+    # Rows without a key can neither give nor get a value, and would all meet in one window.
+    unkeyed = rows.where(~keyed)
+    staged = rows.where(keyed).withColumn("_o", o).withColumn("_b", b).withColumn(
+        "_v", F.when(contributes, value)
     )
     # Level 2: running value inside each (key, bucket) block; peers (equal order) count unless
     # strict. This is the only step that shuffles the rows themselves.
@@ -89,12 +91,15 @@ def prefix_extreme(
     scanned = staged.withColumn("_in", agg("_v").over(inside))
     # Level 1: one summary row per block, aggregated where the blocks already are (no shuffle),
     # then the value of all earlier blocks of the key from a window over the small summaries.
-    blocks = scanned.where(keyed).groupBy(*by, "_b").agg(agg("_v").alias("_bv"))
+    blocks = scanned.groupBy(*by, "_b").agg(agg("_v").alias("_bv"))
     earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = blocks.select(*by, "_b", agg("_bv").over(earlier).alias("_prior"))
     joined = scanned.join(prior, [*by, "_b"], "left")
-    result = F.when(keyed, best(F.col("_prior"), F.col("_in")))
-    return joined.withColumn(out, result).drop("_o", "_b", "_v", "_in", "_prior")
+    found = joined.withColumn(out, best(F.col("_prior"), F.col("_in"))).drop(
+        "_o", "_b", "_v", "_in", "_prior"
+    )
+    nothing = F.lit(None).cast(found.schema[out].dataType)
+    return found.unionByName(unkeyed.withColumn(out, nothing))
 
 
 def asof_lookup(

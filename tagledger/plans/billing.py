@@ -228,7 +228,7 @@ def attribute_origin(
     cfg: BillingConfig,
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """Every subscription labelled with its root's origin; a root matching several campaigns can
+    """Every subscription with its root's origin and floored activation date; a root matching several campaigns can
     carry both labels.
 
     ``only`` (a one-column frame of subscription ids) restricts the work to those subscriptions
@@ -244,7 +244,7 @@ def attribute_origin(
     label = F.when(
         matches("campaign", cfg.origin_campaign_ilike, ignore_case=True), cfg.origin_campaign_label
     ).otherwise(cfg.origin_fallback_label)
-    o = origins.select("root_id", label.alias("origin"))
+    o = origins.select("root_id", label.alias("origin"), "activation_date")
     return (
         labelled.join(o, "root_id", "left")
         .select(
@@ -253,6 +253,7 @@ def attribute_origin(
             "customer_id",
             "document",
             F.coalesce("origin", F.lit(cfg.origin_fallback_label)).alias("origin"),
+            "activation_date",
         )
         .distinct()
     )
@@ -664,13 +665,13 @@ class BillingRun:
             self.t.promo_tags,
             self.cfg,
             only=self.picked().select("replaced_id"),
-        )
+        ).drop("activation_date").distinct()
         classified = classify_eligibility(
             self.picked(),
             needed,
             self.activations(),
             self.cards(),
-            offer_bins(self.t.dimension("bin_offers"), self.cfg),
+            offer_bins(self.t.bin_offers, self.cfg),
             self.cfg,
         )
         # Read by both the timeline and the pricing join; as small as the month's orders.

@@ -199,33 +199,33 @@ def run_parking_revenue_monthly(
     spark: SparkSession, source: str, cfg: ParkingConfig = ParkingConfig()
 ) -> DataFrame:
     t = Tables(spark, source)
-    return parking_revenue_monthly(t.toll_txns, t.dimension("merchants"), t.activations, cfg)
+    return parking_revenue_monthly(t.toll_txns, t.merchants, t.activations, cfg)
 
 
 def run_parking_revenue_monthly_totals(
     spark: SparkSession, source: str, cfg: ParkingConfig = ParkingConfig(by_ticket_price=False)
 ) -> DataFrame:
     t = Tables(spark, source)
-    return parking_revenue_monthly(t.toll_txns, t.dimension("merchants"), t.activations, cfg)
+    return parking_revenue_monthly(t.toll_txns, t.merchants, t.activations, cfg)
 
 
 def run_parking_revenue_all_groups(
     spark: SparkSession, source: str, cfg: ParkingConfig = ParkingConfig()
 ) -> DataFrame:
     t = Tables(spark, source)
-    return parking_revenue_all_groups(t.toll_txns, t.dimension("merchants"), t.activations, cfg)
+    return parking_revenue_all_groups(t.toll_txns, t.merchants, t.activations, cfg)
 
 
 def run_parking_month_coverage(
     spark: SparkSession, source: str, cfg: ParkingConfig = ParkingConfig()
 ) -> DataFrame:
     t = Tables(spark, source)
-    return parking_month_coverage(t.toll_txns, t.dimension("merchants"), cfg)
+    return parking_month_coverage(t.toll_txns, t.merchants, cfg)
 
 
 def run_parking_month_coverage_all_groups(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
-    return parking_month_coverage_all_groups(t.toll_txns, t.dimension("merchants"))
+    return parking_month_coverage_all_groups(t.toll_txns, t.merchants)
 
 
 def run_parking_activity_feed(
@@ -233,7 +233,7 @@ def run_parking_activity_feed(
 ) -> DataFrame:
     t = Tables(spark, source)
     return parking_activity_feed(
-        t.toll_txns, t.authorizations, t.dimension("merchants"), t.activations, cfg
+        t.toll_txns, t.authorizations, t.merchants, t.activations, cfg
     )
 
 

@@ -102,41 +102,16 @@ def write_quarantine_split(judged: DataFrame, clean_path: str, quarantine_path:
     judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
-def approx_distinct_subscriptions(
-    txns: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_subscriptions(txns: DataFrame) -> DataFrame:
     """Estimated distinct subscriptions per month and merchant.
 
-    A coarse HyperLogLog++ pass (5% relative error, under 1 KB of state per group) routes the
-    groups. Groups estimated below ``exact_below`` are counted exactly: each holds at most about
-    that many distinct subscriptions, so the exact pass shuffles little and small groups come out
-    exact. Only the large groups get the precise sketch (``rsd``, 1% by default), whose state stays
-    a few kilobytes per group however many rows the group has.
+    A theta sketch keeps a few kilobytes per group however many rows the group has; it is exact for
+    groups of up to some thousand subscriptions and about 1% off for larger ones.
     """
-    keys = ["month", "merchant_id"]
-    keyed = txns.select(month_start("txn_ts").alias("month"), "merchant_id", "subscription_id")
-    routed = keyed.groupBy(*keys).agg(
-        F.approx_count_distinct("subscription_id", 0.05).alias("_coarse")
+    sketch = F.theta_sketch_agg("subscription_id")
+    return txns.groupBy(month_start("txn_ts").alias("month"), "merchant_id").agg(
+        F.theta_sketch_estimate(sketch).alias("approx_subscriptions")
     )
-    big = routed.where(F.col("_coarse") >= exact_below).select(*keys)
-
-    def rows_of(groups: DataFrame, anti: bool) -> DataFrame:
-        on = (keyed["month"] == groups["month"]) & keyed["merchant_id"].eqNullSafe(
-            groups["merchant_id"]
-        )
-        return keyed.join(groups, on, "left_anti" if anti else "left_semi")
-
-    exact = (
-        rows_of(big, anti=True)
-        .groupBy(*keys)
-        .agg(F.countDistinct("subscription_id").alias("approx_subscriptions"))
-    )
-    precise = (
-        rows_of(big, anti=False)
-        .groupBy(*keys)
-        .agg(F.approx_count_distinct("subscription_id", rsd).alias("approx_subscriptions"))
-    )
-    return exact.unionByName(precise)
 
 
 def approx_ticket_percentiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -175,7 +150,7 @@ def run_subscription_monthly_usage(spark: SparkSession, source: str) -> DataFram
 
 def run_quarantine_bad_txns(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
-    judged = with_quarantine_reason(t.toll_txns, t.dimension("merchants"))
+    judged = with_quarantine_reason(t.toll_txns, t.merchants)
     return judged.where(F.col("reason").isNotNull())
 
 
@@ -183,7 +158,7 @@ def split_bad_txns(spark: SparkSession, source: str, clean_path: str, quarantine
     """Check every transaction row and write the clean and quarantine tables."""
     t = Tables(spark, source)
     write_quarantine_split(
-        with_quarantine_reason(t.toll_txns, t.dimension("merchants")), clean_path, quarantine_path
+        with_quarantine_reason(t.toll_txns, t.merchants), clean_path, quarantine_path
     )
 
 

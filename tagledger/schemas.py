@@ -160,7 +160,3 @@ DECLARED: dict[str, T.StructType] = {
     "authorizations": AUTHORIZATIONS,
     "merchants": MERCHANTS,
 }
-
-# Dimensions with a fixed, small row count. Only these are broadcast by name; everything else is
-# left to the optimizer, whose runtime statistics decide (adaptive execution).
-FIXED_DIMENSIONS = frozenset({"merchants", "bin_offers"})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagledger.operators.dedup import latest_per_key
 from tagledger.session import checkpoint_dir
+from tagledger.sources.tables import read_if_present
 
 BUCKET = "_bucket"
 
@@ -32,12 +33,6 @@ class KeyedTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:
-            return None
-
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: per key, the row with the greatest version wins (ties broken by the
         other columns, so the outcome is deterministic)."""
@@ -45,7 +40,7 @@ class KeyedTable:
         checkpoint_dir(spark)
         columns = batch.columns
         incoming = batch.withColumn(BUCKET, self._bucket())
-        stored = self._stored(spark)
+        stored = read_if_present(spark, self.path)
         if stored is not None:
             touched = incoming.select(BUCKET).distinct()
             current = stored.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)

@@ -7,15 +7,11 @@ of deep inside a report, and Catalyst still prunes columns and pushes filters in
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tagledger.schemas import DECLARED, FIXED_DIMENSIONS
-
-# A fixed dimension is broadcast only while it stays under this many rows; beyond it the join is
-# left to the optimizer (sort-merge, or a runtime broadcast chosen from real sizes).
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql.types import StructType
 
+from tagledger.schemas import DECLARED
 
 def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -26,6 +22,19 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(source, name))
 
 
+def read_if_present(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame | None:
+    """The table at ``path``, or None while nothing exists there. Any other read error is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the raw tables of one source folder."""
 
@@ -33,7 +42,6 @@ class Tables:
         self.spark = spark
         self.source = source
         self._cache: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in DECLARED:
@@ -41,18 +49,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source, name)
         return self._cache[name]
-
-    def dimension(self, name: str) -> DataFrame:
-        """A fixed dimension with a broadcast hint, after checking its row count.
-
-        The count of a Parquet table comes from file footers, so the check reads no data pages.
-        """
-        df = getattr(self, name)
-        if name in FIXED_DIMENSIONS and self._row_count(name) <= BROADCAST_MAX_ROWS:
-            return F.broadcast(df)
-        return df
-
-    def _row_count(self, name: str) -> int:
-        if name not in self._counts:
-            self._counts[name] = getattr(self, name).count()
-        return self._counts[name]

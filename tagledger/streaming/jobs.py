@@ -15,18 +15,16 @@ writes through ``foreachBatch`` into a first-seen table that serves as its state
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagledger.config import ParkingConfig, StreamConfig
-from tagledger.functions.columns import day_of, lit_ts, month_start
+from tagledger.functions.columns import day_of, lit_ts
 from tagledger.schemas import AUTHORIZATIONS, TOLL_TXNS
 from tagledger.session import checkpoint_dir
 from tagledger.plans.usage import TXN_COLUMNS, first_versions
+from tagledger.sources.tables import read_if_present
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, cfg: StreamConfig) -> DataFrame:
@@ -63,117 +61,55 @@ class FirstSeenTable:
 
     A micro-batch may hold several versions of one id, so the batch is first reduced to the
     earliest posted version per id (an aggregation). Ids already in the table are then removed
-    with an anti-join against the table's ids, so each id is written once. The table is the state:
-    it is partitioned by ``batch_id`` and by transaction month. Rows arriving more than the
-    lateness after their transaction time are late and dropped.
-
-    The lookup reads every stored id by default, which is exact whatever the versions' transaction
-    times are. ``state_months`` narrows it to the transaction months within that many months of the
-    latest time seen (partition pruning); that is safe only when all versions of a transaction share
-    its transaction time.
+    with an anti-join against the table's ids, so each id is written once, however late it comes.
+    The table is the state: it is partitioned by ``batch_id``.
 
     Each batch also writes the daily totals of the transactions it saw first (a small delta per
     day and merchant), so running totals are the sum of the deltas, maintained as the stream
-    advances. Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed
-    after a failure rewrites the same rows and deltas instead of adding them again.
+    advances. The totals leave out transactions that arrived more than ``lateness`` after their
+    time. Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed after a
+    failure rewrites the same rows and deltas instead of adding them again.
     """
 
-    def __init__(self, path: str, lateness: str, state_months: int | None = None):
+    def __init__(self, path: str, lateness: str):
         self.path = path.rstrip("/")
         self.lateness = lateness
-        self.days = _lateness_days(lateness)
-        self.state_months = state_months
 
     @property
     def rows_path(self) -> str:
         return f"{self.path}/rows"
 
-    @property
-    def marks_path(self) -> str:
-        return f"{self.path}/marks"
-
     @property
     def totals_path(self) -> str:
         return f"{self.path}/daily_totals"
 
-    def _latest_seen(self, spark: SparkSession, batch_id: int):
-        try:
-            marks = spark.read.parquet(self.marks_path).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
-        return marks.agg(F.max("max_txn_ts")).first()[0]
-
-    def _seen_ids(self, spark: SparkSession, batch_id: int, since_day) -> DataFrame | None:
-        try:
-            rows = spark.read.parquet(self.rows_path)
-        except Exception:
-            return None
-        rows = rows.where(F.col("batch_id") < batch_id)
-        if since_day is not None:
-            first_month = since_day.replace(day=1)
-            rows = rows.where(F.col("event_month") >= F.lit(first_month))
-        return rows.select("txn_id")
+    def _rows(self, spark: SparkSession) -> DataFrame | None:
+        schema = T.StructType([*TOLL_TXNS.fields, T.StructField("batch_id", T.LongType())])
+        return read_if_present(spark, self.rows_path, schema)
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read twice (first versions and the time mark): keep it for the batch.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = self._latest_seen(spark, batch_id)
-        on_time = batch.where(
-            F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {self.lateness}")
-        )
-        since_day = None
-        if latest is not None:
-            watermark = latest - timedelta(days=self.days)
-            bound = F.lit(watermark.isoformat(sep=" ")).cast(T.TimestampNTZType())
-            on_time = on_time.where(F.col("txn_ts") >= bound)
-            if self.state_months is not None:
-                since_day = (latest - timedelta(days=31 * self.state_months)).date()
-        earliest = first_versions(on_time)
-        seen = self._seen_ids(spark, batch_id, since_day)
-        fresh = earliest if seen is None else earliest.join(seen, "txn_id", "left_anti")
-        (
-            fresh.withColumn("batch_id", F.lit(batch_id))
-            .withColumn("event_month", month_start("txn_ts"))
-            .repartition("event_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "event_month")
-            .parquet(self.rows_path)
-        )
-        written = spark.read.parquet(self.rows_path).where(F.col("batch_id") == batch_id)
-        delta = daily_totals_from_first_seen(written.select(*TXN_COLUMNS))
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
         (
-            delta.withColumn("batch_id", F.lit(batch_id))
-            .coalesce(1)
+            rows.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(self.totals_path)
-        )
-        mark = batch.agg(F.max("txn_ts").alias("max_txn_ts")).withColumn("batch_id", F.lit(batch_id))
-        (
-            mark.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.marks_path)
+            .parquet(path)
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rows_path).select(*TXN_COLUMNS)
-
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = first_versions(batch)
+        seen = self._rows(spark)
+        if seen is not None:
+            ids = seen.where(F.col("batch_id") < batch_id).select("txn_id")
+            fresh = fresh.join(ids, "txn_id", "left_anti")
+        self._write(fresh, batch_id, self.rows_path)
+        on_time = F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {self.lateness}")
+        written = self._rows(spark).where((F.col("batch_id") == batch_id) & on_time)
+        self._write(daily_totals_from_first_seen(written), batch_id, self.totals_path)
 
-def _lateness_days(lateness: str) -> int:
-    amount, unit = lateness.split()
-    if not unit.startswith("day"):
-        raise ValueError("lateness is given in days, e.g. '45 days'")
-    return int(amount)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark).select(*TXN_COLUMNS)
 
 
 def stream_txn_first_seen(

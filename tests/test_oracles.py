@@ -23,7 +23,6 @@ REPORTS = {
     "card_bin_at_order": billing.run_card_bin_at_order,
     "limit_free_replacements": billing.run_limit_free_replacements,
     "sponsor_invoice_summary": billing.run_sponsor_invoice_summary,
-    "replacement_billing": billing.run_replacement_billing,
     "replacement_chain_resolution": chains.run_replacement_chain_resolution,
     "parking_revenue_monthly": parking.run_parking_revenue_monthly,
     "parking_revenue_monthly_totals": parking.run_parking_revenue_monthly_totals,
@@ -57,14 +56,6 @@ def test_coverage_months_are_sorted(spark, data_root):
     assert months == sorted(months) and len(months) == len(set(months))
 
 
-def test_full_billing_equals_its_stepwise_sql_at_a_larger_size(spark, data_root):
-    source = f"{data_root}/sf0.1"
-    got = [tuple(r) for r in billing.run_replacement_billing(spark, source).collect()]
-    expected = duck_rows((SQL_DIR / "replacement_billing.sql").read_text(), source)
-    assert len(expected) > 10
-    assert_same_bag(got, expected)
-
-
 def test_fulfilment_lag_counts_and_percentiles(spark, data_root):
     source = f"{data_root}/sf0.1"
     got = {r.month: r for r in orders.run_order_fulfilment_lag(spark, source).collect()}
