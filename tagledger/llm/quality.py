@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from operator import mul
 
 import numpy as np
@@ -51,39 +50,44 @@ def style(text: str | None, own: list[bytes], distinct: int) -> list[float]:
 class Classifier:
     """For each of ``KINDS``: weights of the style traits and of telling words, and a constant."""
 
-    def __init__(self, texts: Sequence[str | None], answers: np.ndarray):
+    def __init__(self, texts: Iterable[str | None], answers: np.ndarray):
         """``answers`` has a column of 0 and 1 for each of ``KINDS``."""
-        split = [word_bytes(t) for t in texts]
-        sets = [set(own) for own in split]
-        traits = np.array([style(t, own, len(held)) for t, own, held in zip(texts, split, sets, strict=True)])
-        traits = traits.reshape(len(texts), -1)
+        # Texts are reduced to numbers one by one, so that the words of only one are held at a time.
+        numbers: dict[bytes, int] = {}
+        traits, held = [], []
+        for text in texts:
+            own = word_bytes(text)
+            distinct = set(own)
+            traits.append(style(text, own, len(distinct)))
+            held.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in distinct), np.int32, len(distinct)))
+        known = list(numbers)
+        del numbers
+        rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
+        words = np.concatenate([*held, np.zeros(0, np.int32)])
+        look = np.array(traits, np.float32).reshape(len(held), -1)
         self.heads, self.words = [], frozenset[bytes]()
-        for answer in answers.T.astype(float):
-            words = self._telling(sets, answer)
-            at = {w: i for i, w in enumerate(words)}
-            x = np.zeros((len(texts), traits.shape[1] + len(words) + 1), np.float32)
-            x[:, :traits.shape[1]], x[:, -1] = traits, 1
-            for row, own in zip(x, sets, strict=True):
-                row[[traits.shape[1] + at[w] for w in own & at.keys()]] = 1
+        for answer in answers.T.astype(np.float32):
+            telling = self._telling(words, answer[rows], answer, known)
+            column = np.full(len(known), -1)
+            column[telling] = np.arange(len(telling)) + look.shape[1]
+            x = np.zeros((len(held), look.shape[1] + len(telling) + 1), np.float32)
+            x[:, :look.shape[1]], x[:, -1] = look, 1
+            used = column[words] >= 0
+            x[rows[used], column[words[used]]] = 1
             weights = _fit(x, answer)
-            known = dict(zip(words, weights[traits.shape[1]:-1].tolist(), strict=True))
-            self.words |= known.keys()
-            self.heads.append((weights[:traits.shape[1]].tolist(), known, float(weights[-1])))
+            of_word = dict(zip([known[i] for i in telling], weights[look.shape[1]:-1].tolist(), strict=True))
+            self.words |= of_word.keys()
+            self.heads.append((weights[:look.shape[1]].tolist(), of_word, float(weights[-1])))
 
     @staticmethod
-    def _telling(sets: Sequence[set[bytes]], answer: np.ndarray) -> list[bytes]:
-        """The words whose presence says most about the answer."""
-        yes, no = Counter(), Counter()
-        for own, a in zip(sets, answer, strict=True):
-            (yes if a else no).update(own)
-        n_yes, n_no = answer.sum() + 1, len(answer) - answer.sum() + 1
-        gain = {}
-        for word in yes.keys() | no.keys():
-            a, b = yes[word], no[word]
-            if a + b >= 5:
-                odds = math.log((a + 0.5) / n_yes) - math.log((b + 0.5) / n_no)
-                gain[word] = abs(odds) * math.sqrt(a + b)
-        return sorted(gain, key=lambda w: (-gain[w], w))[:WORDS]
+    def _telling(words: np.ndarray, answers: np.ndarray, answer: np.ndarray, known: list[bytes]) -> list[int]:
+        """The numbers of the words whose presence says most about the answer."""
+        yes = np.bincount(words, answers, len(known))
+        both = np.bincount(words, minlength=len(known))
+        odds = np.log((yes + 0.5) / (answer.sum() + 1)) - np.log((both - yes + 0.5) / (len(answer) - answer.sum() + 1))
+        gain = np.where(both >= 5, np.abs(odds) * np.sqrt(both), 0)
+        best = np.argsort(-gain, kind="stable")[:4 * WORDS].tolist()
+        return sorted((i for i in best if gain[i] > 0), key=lambda i: (-round(gain[i], 6), known[i]))[:WORDS]
 
     def scores(self, text: str | None) -> list[float]:
         """The log-odds of each of ``KINDS``."""
@@ -119,7 +123,7 @@ def fit_classifier(
     found = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         picked, F.col("id") == F.col("of")).select("text", *KINDS).limit(rows).collect()
     found.sort(key=lambda r: (r["text"] or "", r["junk"], r["toxic"]))
-    return Classifier([r["text"] for r in found], np.array([[r[k] for k in KINDS] for r in found]).reshape(-1, len(KINDS)))
+    return Classifier((r["text"] for r in found), np.array([[r[k] for k in KINDS] for r in found]).reshape(-1, len(KINDS)))
 
 
 def _chance(log_odds: Column) -> Column:
