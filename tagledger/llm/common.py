@@ -17,8 +17,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-# Characters beyond ASCII that lower() would change.
-_CASED_BEYOND_ASCII = r"[\x{80}-\x{10FFFF}&&[\p{IsUppercase}\p{Lt}]]"
+# Characters beyond ASCII that lower() may change; it knows letters that patterns do not know yet.
+_CASED_BEYOND_ASCII = r"[\x{80}-\x{10FFFF}&&[\p{IsUppercase}\p{Lt}\p{Cn}]]"
 
 
 def ascii_lower(text: Column) -> Column:

@@ -64,7 +64,7 @@ class Classifier:
         del numbers
         rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
         words = np.concatenate([*held, np.zeros(0, np.int32)])
-        look = np.array(traits, np.float32).reshape(len(held), -1)
+        look = np.array(traits, np.float32).reshape(len(held), len(style("", [], 0)))
         self.heads, self.words = [], frozenset[bytes]()
         for answer in answers.T.astype(np.float32):
             telling = self._telling(words, answer[rows], answer, known)
@@ -101,6 +101,9 @@ class Classifier:
 def _fit(x: np.ndarray, answer: np.ndarray, rounds: int = 200, ridge: float = 1e-4) -> np.ndarray:
     """Logistic regression by gradient steps scaled for each weight."""
     weights, mean, spread = (np.zeros(x.shape[1], np.float32) for _ in range(3))
+    if not len(x):
+        weights[-1] = -20  # nothing speaks for the answer
+        return weights
     for i in range(1, rounds + 1):
         error = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - answer
         slope = (error.astype(np.float32) @ x) / max(1, len(x)) + ridge * weights
