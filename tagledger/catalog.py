@@ -16,7 +16,9 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagledger.plans import billing, chains, cohorts, orders, parking, risk, snapshot, usage
+from tagledger.plans import (
+    billing, chains, clones, cohorts, movement, orders, parking, partners, risk, settlement, snapshot, usage,
+)
 from tagledger.session import apply_recommended
 from tagledger.sources import audit
 
@@ -58,6 +60,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "txn_upsert_latest": usage.run_txn_upsert_latest,
     "daily_merchant_totals": usage.run_daily_merchant_totals,
     "subscription_monthly_usage": usage.run_subscription_monthly_usage,
+    "cloned_tag_suspects": clones.run_cloned_tag_suspects,
+    "merchant_settlement_adjustments": settlement.run_merchant_settlement_adjustments,
+    "partner_parking_statement": partners.run_partner_parking_statement,
+    "subscription_base_movement": movement.run_subscription_base_movement,
+    "partner_members": partners.run_partner_members,
     "quarantine_bad_txns": usage.run_quarantine_bad_txns,
     "approx_distinct_subscriptions": usage.run_approx_distinct_subscriptions,
     "approx_ticket_percentiles": usage.run_approx_ticket_percentiles,

@@ -1,6 +1,7 @@
 """Replacement risk: the chance that an active contract's tag is replaced within 12 months.
 
-Each contract (root subscription) is described, as of a cutoff day, by its plan, the channel and
+Each contract (the chain of subscriptions with one root; active while any of them is) is described,
+as of a cutoff day, by the plan of its newest active subscription, the channel and
 campaign of its customer's first order, its portfolio segment and a usage band (transactions of
 the whole chain in the three months before the cutoff). The model is additive log-odds: for every
 feature value, the replacement rate among training contracts with that value, smoothed toward the
@@ -14,6 +15,7 @@ months after it (up to ``as_of``); the fitted weights then score the contracts a
 
 from __future__ import annotations
 
+import calendar
 import math
 from datetime import date
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagledger.functions.columns import lit_ts, strip_leading_zeros
-from tagledger.operators.dedup import earliest_per_key
+from tagledger.operators.dedup import earliest_per_key, latest_per_key
 from tagledger.sources.tables import Tables
 
 FEATURES = ["plan_name", "channel", "segment", "campaign", "usage_band"]
@@ -31,7 +33,8 @@ USAGE_MONTHS = 3
 
 def _shift_months(d: date, n: int) -> date:
     m = d.year * 12 + d.month - 1 + n
-    return date(m // 12, m % 12 + 1, min(d.day, 28))
+    year, month = m // 12, m % 12 + 1
+    return date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
 
 
 def _category(c) -> F.Column:
@@ -45,21 +48,21 @@ def contract_features(
 ) -> DataFrame:
     """One row per contract active at ``cutoff`` with its categorical features."""
     at = lit_ts(cutoff)
-    roots = (
+    active = (
         activations.where(
-            F.col("parent_id").isNull()
-            & F.col("subscription_id").isNotNull()
+            F.col("root_id").isNotNull()
             & (F.col("activated_ts") < at)
             & (F.col("cancelled_ts").isNull() | (F.col("cancelled_ts") >= at))
         )
         .select(
-            F.col("subscription_id").alias("contract_id"),
+            F.col("root_id").alias("contract_id"),
+            "activated_ts",
             "document",
             _category(F.col("plan_name")).alias("plan_name"),
             _category(F.col("segment")).alias("segment"),
         )
-        .distinct()
     )
+    contracts = latest_per_key(active, ["contract_id"], "activated_ts")
     first_orders = earliest_per_key(
         orders.where(F.col("ordered_ts") < at).select(
             strip_leading_zeros("document").alias("document"), "ordered_ts", "channel", "campaign"
@@ -83,7 +86,7 @@ def contract_features(
     n = F.coalesce(F.col("_txns"), F.lit(0))
     band = F.when(n == 0, "none").when(n <= 10, "low").when(n <= 50, "mid").otherwise("high")
     return (
-        roots.join(first_orders, "document", "left")
+        contracts.join(first_orders, "document", "left")
         .join(usage, "contract_id", "left")
         .select(
             "contract_id",
@@ -93,7 +96,6 @@ def contract_features(
             F.coalesce("campaign", F.lit("unknown")).alias("campaign"),
             band.alias("usage_band"),
         )
-        .dropDuplicates(["contract_id"])
     )
 
 

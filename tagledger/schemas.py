@@ -146,6 +146,17 @@ MERCHANTS = _schema(
     ("is_affiliate", T.BooleanType()),
 )
 
+PARTNER_CONTRACTS = _schema(
+    ("contract_id", T.LongType()),
+    ("partner_id", T.LongType()),
+    ("document", T.StringType()),
+)
+
+CONTRACT_ACTIVATIONS = _schema(
+    ("contract_id", T.LongType()),
+    ("subscription_id", T.LongType()),
+)
+
 DECLARED: dict[str, T.StructType] = {
     "activations": ACTIVATIONS,
     "tag_orders": TAG_ORDERS,
@@ -160,3 +171,9 @@ DECLARED: dict[str, T.StructType] = {
     "authorizations": AUTHORIZATIONS,
     "merchants": MERCHANTS,
 }
+
+# Partner companies send their own tables; the audit of the company's raw tables leaves them out.
+READABLE = DECLARED | {
+    "partner_contracts": PARTNER_CONTRACTS,
+    "contract_activations": CONTRACT_ACTIVATIONS,
+}

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tagledger.schemas import DECLARED
+from tagledger.schemas import READABLE
 
 def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -19,7 +19,7 @@ def table_path(source: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
-    return spark.read.schema(DECLARED[name]).parquet(table_path(source, name))
+    return spark.read.schema(READABLE[name]).parquet(table_path(source, name))
 
 
 def read_if_present(
@@ -44,7 +44,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in DECLARED:
+        if name.startswith("_") or name not in READABLE:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source, name)

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from tagledger.plans import billing, chains, cohorts, orders, parking, snapshot, usage
+from tagledger.plans import (
+    billing, chains, clones, cohorts, movement, orders, parking, partners, settlement, snapshot, usage,
+)
 from tests.oracle import SQL_DIR, assert_same_bag, duck_rows
 
 REPORTS = {
@@ -34,6 +36,10 @@ REPORTS = {
     "txn_upsert_latest": usage.run_txn_upsert_latest,
     "daily_merchant_totals": usage.run_daily_merchant_totals,
     "subscription_monthly_usage": usage.run_subscription_monthly_usage,
+    "cloned_tag_suspects": clones.run_cloned_tag_suspects,
+    "merchant_settlement_adjustments": settlement.run_merchant_settlement_adjustments,
+    "partner_parking_statement": partners.run_partner_parking_statement,
+    "subscription_base_movement": movement.run_subscription_base_movement,
     "quarantine_bad_txns": usage.run_quarantine_bad_txns,
 }
 

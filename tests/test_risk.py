@@ -45,5 +45,6 @@ def test_every_active_contract_is_scored_once(spark, data_root):
     ids = [r.contract_id for r in scores.select("contract_id").collect()]
     assert len(ids) == len(set(ids))
     t = Tables(spark, source)
-    active = risk.contract_features(t.activations, t.tag_orders, t.toll_txns, date(2024, 7, 1)).count()
-    assert len(ids) == active
+    active = t.activations.where(
+        "root_id IS NOT NULL AND activated_ts < '2024-07-01' AND (cancelled_ts IS NULL OR cancelled_ts >= '2024-07-01')")
+    assert set(ids) == {r.root_id for r in active.select("root_id").distinct().collect()}
