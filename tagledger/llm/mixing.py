@@ -1,14 +1,15 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-token blocks.
 
 The mix is a sequence of slots, each of which takes one block of words from one source. Slot n maps
-the n-th point of the golden-ratio sequence through the cumulative target shares to its source. The
+the n-th point of the golden-ratio sequence through the cumulative shares of slots to its source. The
 points fill the unit interval evenly from the start, so every stretch of the mix is close to the
 target weights, not just the whole. A source's documents are laid end to end in a seeded random
 order and cut into blocks of equal length; its k-th slot takes its k-th block, and starts over when
 they run out.
 
-The number of slots is a fixed parameter, so the schedule stays small and as precise at any size;
-blocks grow with the corpus instead. Offsets are prefix sums over hashed cells, so that a source
+Blocks grow with the corpus, so that the schedule stays small. A source whose target would fill few of
+them has shorter blocks, and the more slots: each source comes near its target at any size of the
+corpus. Offsets are prefix sums over hashed cells, so that a source
 that holds most of the corpus is spread over many tasks.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tagledger.llm.common import cut, packed, small_side
 
 SLOTS = 1 << 18
+LEAST_SLOTS = 1024  # slots of a source, unless its target has fewer words
 CELLS = 4096
 MOST_PASSES = 3  # how often a document may be taken
 _GOLDEN = (math.sqrt(5) - 1) / 2
@@ -68,14 +70,14 @@ def targets(sources: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
 def schedule(sources: DataFrame, slots: int) -> DataFrame:
     """(slot, number, turn): which source each slot takes from, and its how-manieth slot that is.
 
-    ``sources`` has ``number`` and ``target``. Points and shares meet in cells of the unit interval,
+    ``sources`` has ``number`` and ``due``, the slots that its target fills. Points and shares meet in cells of the unit interval,
     so that a slot is compared only with the sources whose share touches its cell.
     """
     below = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shares = sources.where("target > 0").select(
-        "number", "target", F.sum("target").over(below).alias("high"),
-        F.sum("target").over(Window.partitionBy()).alias("total"),
-    ).select("number", ((F.col("high") - F.col("target")) / F.col("total")).alias("low"),
+    shares = sources.where("due > 0").select(
+        "number", "due", F.sum("due").over(below).alias("high"),
+        F.sum("due").over(Window.partitionBy()).alias("total"),
+    ).select("number", ((F.col("high") - F.col("due")) / F.col("total")).alias("low"),
              (F.col("high") / F.col("total")).alias("high"))
     last = F.max("high").over(Window.partitionBy())
     shares = shares.withColumn("high", F.when(F.col("high") == last, 2.0).otherwise(F.col("high")))
@@ -86,7 +88,7 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
         F.col("id").alias("slot"), (point - F.floor(point)).alias("point"))
     taken = points.withColumn("cell", cell(F.col("point"))).join(shares, "cell").where(
         "point >= low AND point < high")
-    # The number of slots is fixed, so that one source's slots always fit a window.
+    # A source fills a bounded number of slots at any size, so that they always fit a window.
     turn = F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1
     return taken.select("slot", "number", turn.cast("long").alias("turn"))
 
@@ -132,9 +134,11 @@ def mix(
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     plan = cut(targets(weighted).withColumn("number", number))
     total = plan.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, math.ceil(total / slots))
-    taken = schedule(plan, math.ceil(total / block))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block))
+    longest = max(1, math.ceil(total / slots))
+    length = F.greatest(F.lit(1), F.least(F.lit(longest), F.floor(F.col("target") / LEAST_SLOTS))).cast("long")
+    plan = plan.withColumn("length", length).withColumn("due", F.col("target") / F.col("length"))
+    taken = schedule(plan, math.ceil(plan.agg(F.sum("due")).first()[0] or 0))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.col("length")))
     used = taken.join(plan.select("number", blocks.alias("blocks")), "number").where(
         F.col("turn") < F.col("blocks") * MOST_PASSES
     ).groupBy("number", (F.col("turn") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times"))
@@ -142,14 +146,14 @@ def mix(
     placed = cut(laid_out(
         sized.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source", "weight"),
         seed))
-    first = F.floor(F.col("start") / block)
-    last = F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block)
-    pieces = placed.select("id", "mark", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest(
-        F.col("start"), F.col("block") * block)
+    first = F.floor(F.col("start") / F.col("length"))
+    last = F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / F.col("length"))
+    pieces = placed.select("id", "mark", "number", "start", "size", "length", F.explode(F.sequence(first, last)).alias("block"))
+    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length")) - F.greatest(
+        F.col("start"), F.col("block") * F.col("length"))
     takes = pieces.join(used, ["number", "block"]).groupBy("number", "start", "mark", "id").agg(
         F.sum(inside * F.col("times")).alias("taken"),
-        F.max(F.when(F.col("block") == F.floor(F.col("start") / block), F.col("times"))).alias("times"),
+        F.max(F.when(F.col("block") == F.floor(F.col("start") / F.col("length")), F.col("times"))).alias("times"),
     ).toDF("of_number", "of_start", "of_mark", "of_id", "taken", "times")
     same = "number = of_number AND start = of_start AND mark = of_mark AND id <=> of_id"
     return placed.join(takes, F.expr(same), "left").select(
