@@ -2,7 +2,8 @@
 
 First pass: a seeded hash scatters the records over buckets small enough for one task's memory.
 Second pass: each bucket is shuffled in memory (Spark's ``shuffle`` is a Fisher-Yates shuffle) and
-written. Buckets belong to shards, and a record's shard follows from its key and the number of
+written. The records of a key that alone would overfill a bucket are numbered, and spread over the
+buckets of their shard by that number. Buckets belong to shards, and a record's shard follows from its key and the number of
 shards alone: adding a shard takes records from the others and moves none between them.
 """
 
@@ -13,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagledger.llm.common import packed
+from tagledger.llm.common import cut, packed, small_side
 
 BUCKET_BYTES = 16 << 20
 ROW_BYTES = 8  # counted for a record beside its text
@@ -47,18 +48,24 @@ def write_shards(
 
     The files hold the whole record as ``row``, its ``bucket`` and its ``place`` in the bucket; the
     order of a shard is that of bucket and place. Records without a key are placed by their text.
-    Equal records may meet in one bucket; all are kept. An empty table writes an empty folder.
+    Equal records may meet in one bucket; all are kept. An empty table writes an empty folder. Records
+    are numbered as they are read, so ``records`` should come in the same order when read again, as
+    from files.
     """
-    total = records.agg(F.sum(text_size(F.col(text_col)))).first()[0] or 0
-    buckets = max(1, math.ceil(total / shards / bucket_bytes))
-    rows = packed(records)
+    rows = packed(records).withColumn("number", F.monotonically_increasing_id())
     text = F.col(f"row.`{text_col}`")
     key = F.coalesce(F.col(f"row.`{key_col}`").cast("string"), F.xxhash64(text).cast("string"))
+    rows = rows.withColumn("key", key)
+    keys = cut(rows.groupBy("key").agg(F.sum(text_size(text)).alias("bytes"), F.count("*").alias("records")))
+    held = dict(keys.groupBy(shard_of(F.col("key"), shards)).agg(F.sum("bytes")).collect())
+    buckets = [max(1, math.ceil(held.get(shard, 0) / bucket_bytes)) for shard in range(shards)]
+    large = keys.where((F.col("bytes") > bucket_bytes) & (F.col("records") > 1)).select("key", F.lit(True).alias("large"))
+    draw = F.when(F.col("large"), F.xxhash64(F.lit(seed), "key", "number")).otherwise(F.xxhash64(F.lit(seed), "key"))
     scattered = (
-        rows.withColumn("key", key)
+        rows.join(small_side(large, F.lit(32)), "key", "left")
         .withColumn("shard", shard_of(F.col("key"), shards))
-        .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(buckets)).cast("int"))
-        .repartition(shards * buckets, "shard", "bucket")
+        .withColumn("bucket", F.pmod(draw, F.get(F.lit(buckets), F.col("shard"))).cast("int"))
+        .repartition(sum(buckets), "shard", "bucket")
         .sortWithinPartitions("shard", "bucket", F.xxhash64("key", text), "key")
     )
     shuffled = (
