@@ -5,9 +5,9 @@ weighs the token's own shape, the words and signs around it and traits of the wh
 best sequence of tags is found with the Viterbi algorithm. It is trained on lines that are made up
 from a seed, so it needs no labelled secrets and is the same in every run.
 
-Tokens without a digit or of fewer than ``LEAST_TOKEN`` characters are outside by definition, in training
-as in use. They part a text into short runs, and decoding these one by one gives the same tags as
-decoding the text in one go.
+Every token is weighed. Where no run of tags could outweigh leaving all tokens outside, they are outside;
+the rest of a text are short runs, and decoding these one by one gives the same tags as decoding the
+text in one go.
 """
 
 from __future__ import annotations
@@ -35,10 +35,8 @@ KINDS = ("assign", "access", "hex", "model")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 TRAINING_LINES = 2500
-LEAST_TOKEN = 8
 _TOKEN = re.compile(r"[\w+/.\-]+|[^\w\s+/.\-]+")
-_DIGIT = re.compile(r"\d")
-_NEAR = ("before", "earlier", "after")
+_TOKENS_KEPT = 1 << 16  # tokens whose weights a task remembers before it starts afresh
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -51,15 +49,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
 
 
-def may_be_secret(token: str) -> bool:
-    return len(token) >= LEAST_TOKEN and not token.isalpha() and _DIGIT.search(token) is not None
-
-
 def shape(token: str) -> tuple[str, ...]:
     """Features of a token by itself."""
     size = len(token)
-    if size < 6:
-        return ("short",) if token[0].isalnum() else ("sign",)
+    if not any(map(str.isalnum, token)):
+        return ("sign", f"sign{min(3, size)}")
     digits = changes = dots = 0
     plain = token.isalpha()
     if not plain:
@@ -67,7 +61,9 @@ def shape(token: str) -> tuple[str, ...]:
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
         dots = token.count(".") + token.count("/")
     kinds = f"{digits > 0:d}{token.lower() != token:d}{token.upper() != token:d}{not token.isalnum():d}"
-    return (f"size{min(8, size // 5)}", f"kinds{kinds}", f"changes{min(6, changes)}", f"digits{4 * digits // size}",
+    # Random letters change their case often, names made of words seldom.
+    cases = 8 * sum(a.isupper() != b.isupper() for a, b in zip(token, token[1:])) // size
+    return (f"length{min(12, size)}", f"cases{cases}", f"cases{cases}length{min(12, size)}", f"size{min(8, size // 5)}", f"kinds{kinds}", f"changes{min(6, changes)}", f"digits{4 * digits // size}",
             f"distinct{min(5, len(set(token)) // 4)}", f"kinds{kinds}size{min(8, size // 5)}", f"ascii{token.isascii():d}",
             f"dots{min(3, dots)}")
 
@@ -85,12 +81,15 @@ def _made_up(rng: random.Random) -> list[tuple[str, int]]:
     letters = string.ascii_letters + string.digits
     secret = rng.choice([lambda: chars("0123456789abcdef", 24, 64), lambda: chars(letters, 20, 44), lambda: chars(letters + "+/", 24, 60),
                          lambda: chars("0123456789ABCDEF", 32, 40), lambda: chars(letters, 10, 16) + chars(string.digits, 1, 3),
+                         lambda: chars(string.ascii_letters, 16, 40),
+                         lambda: "".join(chars(letters, 2, 6) + rng.choice("!$%&*#@^") for _ in range(rng.randint(2, 4))) + chars(letters, 2, 6),
                          lambda: "AKIA" + chars(string.ascii_uppercase + string.digits, 16, 16), lambda: "ghp_" + chars(letters, 36, 36)])
     name = rng.choice(["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "auth_token", "access_key", "client_secret",
                        "private_key", "credentials", "passphrase", "bearer", "Authorization", "TOKEN", "API_KEY", "PASSWORD"])
     plain = rng.choice([lambda: chars(string.digits, 1, 10), lambda: f"{rng.randint(1, 9)}.{rng.randint(0, 20)}.{rng.randint(0, 9)}",
                         lambda: f"20{rng.randint(10, 30)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", lambda: f"www.{word()}.com/{word()}/{word()}{rng.randint(1, 999)}",
-                        lambda: f"{word()}.{word()}{rng.randint(1, 99)}", lambda: word().upper(), lambda: word() + "-" + word(), word, lambda: chars("0123456789abcdef", 6, 10)])
+                        lambda: f"{word()}.{word()}{rng.randint(1, 99)}", lambda: word().upper(), lambda: word() + "-" + word(), word,
+                        lambda: word() + "".join(word().title() for _ in range(rng.randint(1, 4))), lambda: chars("0123456789abcdef", 6, 10)])
     sign, quote = rng.choice(["=", ":", " = ", ": ", " ", " is ", " => "]), rng.choice(["", '"', "'"])
     if (draw := rng.random()) < 0.45:
         tokens = [(name, OUTSIDE), (sign, OUTSIDE), (quote, OUTSIDE), (secret(), BEGIN), (quote, OUTSIDE)]
@@ -100,7 +99,7 @@ def _made_up(rng: random.Random) -> list[tuple[str, int]]:
         tokens = [(name, OUTSIDE), (sign, OUTSIDE), (rng.choice([word(), "of", "was", "the"]), OUTSIDE)]
     else:
         tokens = [(word(), OUTSIDE), (sign, OUTSIDE), (quote, OUTSIDE), (plain(), OUTSIDE), (quote, OUTSIDE)]
-    around = lambda: [(w, OUTSIDE) for _ in range(rng.randint(0, 5)) for w in (" ", rng.choice([word(), word().title() + ".", word() + ",", plain()]), " ")]
+    around = lambda: [(w, OUTSIDE) for _ in range(rng.randint(0, 5)) for w in (" ", rng.choice([word(), word().title(), word().title() + ".", word() + ",", plain()]), " ")]
     return [*around(), *tokens, *around()]
 
 
@@ -108,12 +107,11 @@ def made_up_lines(count: int, seed: int) -> list[tuple[str, list[int]]]:
     """Invented lines with the tag of each token, for training and for measuring."""
     rng, out = random.Random(seed), []
     for _ in range(count):
-        text, starts = "", {}
+        text, tags = "", []
         for piece, tag in _made_up(rng):
-            if tag != OUTSIDE:
-                starts[len(text)] = tag
+            tags += [tag, *[INSIDE if tag != OUTSIDE else OUTSIDE] * (len(piece) - 1)] if piece else []
             text += piece
-        out.append((text, [starts.get(m.start(), OUTSIDE) if may_be_secret(m[0]) else OUTSIDE for m in _TOKEN.finditer(text)]))
+        out.append((text, [tags[m.start()] for m in _TOKEN.finditer(text)]))
     return out
 
 
@@ -123,22 +121,23 @@ class Field:
     def __init__(self, lines: Sequence[tuple[str, list[int]]], rounds: int = 80):
         names: dict[str, int] = {}
         longest = max(len(tags) for _, tags in lines)
-        rows, tags, maybe = [], np.full((len(lines), longest), -1), np.zeros((len(lines), longest), bool)
+        rows, tags = [], np.full((len(lines), longest), -1)
         for i, (text, own) in enumerate(lines):
             tags[i, :len(own)] = own
-            maybe[i, :len(own)] = [may_be_secret(t) for t in _TOKEN.findall(text)]
             for t, features in enumerate(self._features(text)):
                 rows += [(i * longest + t, names.setdefault(f, len(names))) for f in features]
         place, feature = np.array(rows).T
         self.names, self.weights, self.moves = names, np.zeros((len(names), 3)), np.zeros((3, 3))
-        self._fit(tags, maybe, place, feature, rounds)
+        self._fit(tags, place, feature, rounds)
+        self.known: dict[str, bytes] = {}
+
     @staticmethod
     def _features(text: str) -> list[list[str]]:
         own, whole = _TOKEN.findall(text), traits(text)
         near = ["", "", *(t.lower()[:16] for t in own), ""]
         return [[*shape(t), *whole, f"before {near[i + 1]}", f"earlier {near[i]}", f"after {near[i + 3]}"] for i, t in enumerate(own)]
 
-    def _fit(self, tags: np.ndarray, maybe: np.ndarray, place: np.ndarray, feature: np.ndarray, rounds: int) -> None:
+    def _fit(self, tags: np.ndarray, place: np.ndarray, feature: np.ndarray, rounds: int) -> None:
         """Gradient steps up the likelihood; expectations come from the forward-backward algorithm."""
         n, longest = tags.shape
         real = tags >= 0
@@ -151,7 +150,6 @@ class Field:
             weights, moves = values[:-3], np.exp(values[-3:])
             scores = np.stack([np.bincount(place, weights[feature, k], n * longest) for k in range(3)], 1).reshape(n, longest, 3)
             local = np.exp(scores - scores.max(axis=2, keepdims=True))
-            local[~maybe] = 1.0, 1e-30, 1e-30
             ahead, back = local.copy(), np.ones_like(local)
             ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
             for t in range(1, longest):
@@ -174,11 +172,35 @@ class Field:
     def _weigh(self, features: Sequence[str]) -> np.ndarray:
         return self.weights[[self.names[f] for f in features if f in self.names]].sum(axis=0)
 
-    def scores(self, own: Sequence[str], whole: Sequence[str], at: Sequence[int]) -> np.ndarray:
-        """The weight of each tag for the tokens at the places ``at``; ``whole`` are the text's traits."""
-        near = lambda i: own[i].lower()[:16] if 0 <= i < len(own) else ""
-        return np.array([self._weigh([*shape(own[i]), *whole, f"before {near(i - 1)}", f"earlier {near(i - 2)}",
-                                      f"after {near(i + 1)}"]) for i in at]).reshape(-1, 3)
+    def _parts(self, token: str) -> bytes:
+        """What a token adds to its own scores and to those of the tokens after, two after and before it."""
+        if len(self.known) >= _TOKENS_KEPT:
+            self.known.clear()
+        near = token.lower()[:16]
+        parts = np.array([self._weigh(shape(token)), *(self._weigh([f"{side} {near}"]) for side in ("before", "earlier", "after"))])
+        self.known[token] = parts.tobytes()
+        return self.known[token]
+
+    def scores(self, own: Sequence[str], whole: Sequence[str]) -> np.ndarray:
+        """The weight of each tag for each token; ``whole`` are the text's traits."""
+        get = self.known.get
+        parts = np.frombuffer(b"".join([get(t) or self._parts(t) for t in own])).reshape(-1, 4, 3)
+        total = parts[:, 0] + self._weigh(whole)
+        total[1:] += parts[:-1, 1]
+        total[2:] += parts[:-2, 2]
+        total[:-1] += parts[1:, 3]
+        total[0] += self._weigh(["before "])
+        total[:2] += self._weigh(["earlier "])
+        total[-1] += self._weigh(["after "])
+        return total
+
+    def _open(self, scores: np.ndarray) -> np.ndarray:
+        """Places of the tokens that lie in some run whose tags may outweigh leaving it outside."""
+        gain = np.maximum(0, (self.moves - self.moves[OUTSIDE, OUTSIDE]).max(axis=0))
+        most = (scores[:, 1:] - scores[:, :1] + gain[1:]).max(axis=1)
+        sums = np.concatenate([[0.0], np.cumsum(most)])
+        highest = np.maximum.accumulate(sums[:0:-1])[::-1]
+        return np.flatnonzero(highest - np.minimum.accumulate(sums[:-1]) + gain[OUTSIDE] > -1e-6)
 
     def best(self, scores: np.ndarray, first: bool = True, last: bool = True) -> list[int]:
         """Viterbi: the best tags. Unless ``first`` and ``last``, tokens outside stand at the ends."""
@@ -194,11 +216,12 @@ class Field:
 
     def tags(self, text: str) -> dict[int, int]:
         """The tokens that are not outside, with their tags."""
-        if not _DIGIT.search(text):
-            return {}
         own = _TOKEN.findall(text)
-        places = np.array([i for i, t in enumerate(own) if may_be_secret(t)], int)
-        scores = self.scores(own, traits(text), places.tolist())
+        if not own:
+            return {}
+        scores = self.scores(own, traits(text))
+        places = self._open(scores)
+        scores = scores[places]
         found: dict[int, int] = {}
         ends = np.flatnonzero(np.diff(places) > 1) + 1
         for run, rows in zip(np.split(places, ends), np.split(scores, ends), strict=True):
@@ -227,13 +250,21 @@ def trained_field(lines: int = TRAINING_LINES, seed: int = 17) -> Field:
     return Field(made_up_lines(lines, seed))
 
 
+def uncovered(text: str, start: int, stop: int, fixed: Sequence[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that none of ``fixed`` covers, without white space at their ends."""
+    for a, b, _ in [*sorted(fixed), (stop, stop, "")]:
+        part = text[start:min(a, stop)] if a > start else ""
+        if part.strip():
+            yield start + len(part) - len(part.lstrip()), start + len(part.rstrip())
+        start = max(start, b)
+
+
 def secret_spans(text: str | None, field: Field) -> list[tuple[int, int, str]]:
-    """All secrets of a text by start; the field adds those that no pattern's match touches."""
+    """All secrets of a text by start; the field adds what no pattern's match covers."""
     if not text:
         return []
-    found = pattern_spans(text)
-    fixed = list(found)
-    found += [(a, b, "model") for a, b in field.spans(text) if not any(a < y and x < b for x, y, _ in fixed)]
+    fixed = pattern_spans(text)
+    found = fixed + [(*part, "model") for a, b in field.spans(text) for part in uncovered(text, a, b, fixed)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
