@@ -15,6 +15,7 @@ from tagledger.llm import (
     external_shuffle,
     licenses,
     line_dedup,
+    manifest,
     mixing,
     quality,
     secrets,
@@ -131,3 +132,21 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the manifest, checked against a copy that may have been tampered with.
+
+    The copy of every document whose id has an even CRC-32 has lost its line breaks. Its digest and the
+    original proof give another root, unless its text had none.
+    """
+    documents = _table(spark, folder, "documents")
+    digest = lambda text: manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, digest(F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = documents.select("doc_id", "source", digest(F.col("text")).alias("leaf"), F.unhex(received).alias("received"))
+    root = manifest.folded(F.coalesce(F.lower(F.hex("row.received")), F.col("leaf")), F.col("steps"))
+    return manifest.build(leaves).select(
+        F.col("row.doc_id").alias("doc_id"), "leaf", "subroot", "root",
+        manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+        root.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -125,3 +125,27 @@ def similar_pairs(rows, least=0.8):
                 if len(x & y) >= least * len(x | y):
                     out.add((min(i, j), max(i, j)))
     return out
+
+
+def manifest(rows, fanout=3):
+    """(root, {doc_id: (leaf, subroot, proof_sha256)}) for (doc_id, source, lang, n_chars, text) rows with distinct ids."""
+    framed = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+
+    def tree(leaves):
+        """The root of the leaves, and the digests beside the path of each."""
+        paths, level, places = [[] for _ in leaves], leaves, list(range(len(leaves)))
+        while len(level) > 1:
+            runs = [level[i:i + fanout] for i in range(0, len(level), fanout)]
+            for path, at in zip(paths, places):
+                path += [x for k, x in enumerate(runs[at // fanout]) if k != at % fanout]
+            level, places = [sha256("".join(run)) for run in runs], [at // fanout for at in places]
+        return level[0], paths
+
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda r: r[0]):
+        groups[row[1]].append((row[0], sha256("".join(map(framed, row)))))
+    order = sorted(groups, key=lambda s: (s is not None, (s or "").encode()))
+    trees = {s: tree([leaf for _, leaf in groups[s]]) for s in order}
+    root, above = tree([trees[s][0] for s in order])
+    return root, {i: (leaf, trees[s][0], sha256("".join(path + over)))
+                  for s, over in zip(order, above) for (i, leaf), path in zip(groups[s], trees[s][1])}
