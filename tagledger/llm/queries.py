@@ -20,6 +20,7 @@ from tagledger.llm import (
     quality,
     secrets,
     similar_texts,
+    token_alignment,
     warc,
 )
 from tagledger.llm.common import shared_folder
@@ -150,3 +151,14 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
         manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
         root.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    texts = _table(spark, folder, "documents").select("doc_id", "text")
+    path = shared_folder(spark, "aligned")
+    token_alignment.align_documents(texts, digest=True).select("row.doc_id", "aligned.*").write.parquet(path)
+    long = lambda column, name: F.col(column).cast("long").alias(name)
+    return token_alignment.weigh_links(spark.read.parquet(path)).select(
+        "doc_id", long("n_first", "n_a"), long("n_second", "n_b"), long("n_groups", "n_groups"),
+        F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
