@@ -66,6 +66,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared folder as Parquet and read from there.
+
+    Long chains of steps should be cut this way: a checkpoint passes on what Spark has inferred about all
+    expressions before it, which adds up on the driver.
+    """
+    path = shared_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, row_bytes: Column, most: int = 64 << 20) -> DataFrame:
     """``df`` to be joined: broadcast when its rows add up to ``most`` bytes at the most.
 

@@ -1,11 +1,10 @@
 """A Merkle manifest of a dataset: one digest for all records, and a short proof for each.
 
 Records are the leaves of one tree per group, such as a source. Every ``fanout`` consecutive nodes of a
-level have one parent, whose digest is that of their digests. At each level a node is joined with its
-siblings by their computed places, and the first node of each run emits the parent. The roots of the
-groups are the leaves of one more tree, whose root stands for the whole dataset. The steps of a record
-hold the digests that stand beside its path, so whoever has the record and its steps can compute the
-root again.
+level have one parent, whose digest is that of their digests. At each level the first node of each run is
+joined with its siblings by their computed places, and emits the parent. The roots of the groups are the
+leaves of one more tree, whose root stands for the whole dataset. The steps of a record hold the digests
+that stand beside its path, so whoever has the record and its steps can compute the root again.
 
 Digests are SHA-256 and are hashed as lower-case hex text; tables between the levels hold their 32 bytes.
 """
@@ -15,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagledger.llm.common import cut, packed, small_side
+from tagledger.llm.common import packed, small_side, stored
 from tagledger.operators.sequence import global_sequence
 
 FANOUT = 3
+_BYTES = 32  # of a digest
 _GROUP_BYTES = 40  # of a group's row, beside its name
 _STEPS = "array<struct<left:binary,right:binary>>"
 
@@ -34,58 +34,47 @@ def _hex(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def _parent(of: Column) -> Column:
-    """The digest over the children ``of``, joined from left to right."""
-    return F.unhex(F.sha2(_hex(of), 256))
+def grow(leaves: DataFrame, largest: int, fanout: int = FANOUT) -> tuple[DataFrame, DataFrame]:
+    """The roots (tree, digest) over ``leaves``, and the ``steps`` (tree, at, steps) from each leaf up.
 
-
-def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """``nodes`` (tree, at, size, digest) and the digests to the ``left`` and ``right`` within their run."""
-    slot, found = F.col("at") % fanout, nodes
-    for offset in range(1, fanout):
-        place = F.col("at") - slot + (slot + offset) % fanout
-        sibling = nodes.select("tree", F.col("at").alias("place"), F.col("digest").alias(f"sibling{offset}"))
-        found = found.withColumn("place", place).join(sibling, ["tree", "place"], "left").drop("place")
-
-    def beside(is_there) -> Column:
-        by_slot = [F.coalesce(*[F.when((slot + offset) % fanout == at, F.col(f"sibling{offset}")) for offset in range(1, fanout)])
-                   for at in range(fanout)]
-        return F.concat(*[F.coalesce(F.when(is_there(F.lit(at), slot), digest), F.lit(b"")) for at, digest in enumerate(by_slot)])
-
-    return found.select("tree", "at", "size", "digest", beside(lambda a, b: a < b).alias("left"), beside(lambda a, b: a > b).alias("right"))
-
-
-def grow(leaves: DataFrame, fanout: int = FANOUT) -> tuple[DataFrame, DataFrame]:
-    """The roots (tree, digest) over ``leaves``, and the steps (tree, at, steps) from each leaf up.
-
-    ``leaves`` has tree, at (gapless from 0 in each tree), size (leaves of the tree) and digest. A tree of
-    one leaf has that leaf as its root and no steps.
+    ``leaves`` has tree, at (gapless from 0 in each tree), size (leaves of the tree) and digest; ``largest``
+    is the largest size. A tree of one leaf has that leaf as its root and no steps. Roots of small trees
+    pass through the levels that only larger trees need.
     """
-    largest = leaves.agg(F.max("size")).first()[0] or 0
-    nodes, roots, levels = leaves, leaves.where("size = 1").select("tree", "digest"), []
+    nodes, levels = leaves, []
     while largest > 1:
-        level = cut(_with_siblings(nodes.where("size > 1"), fanout))
-        nodes = level.where(F.col("at") % fanout == 0).select(
-            "tree",
-            (F.col("at") / fanout).cast("long").alias("at"),
-            F.ceil(F.col("size") / fanout).alias("size"),
-            _parent(F.concat("left", "digest", "right")).alias("digest"),
-        )
-        roots = roots.union(nodes.where("size = 1").select("tree", "digest"))
-        levels.append(level)
+        runs, run = nodes.where(F.col("at") % fanout == 0), [F.col("digest")]
+        for offset in range(1, fanout):
+            sibling = nodes.select("tree", F.col("at").alias("place"), F.col("digest").alias(f"sibling{offset}"))
+            runs = runs.withColumn("place", F.col("at") + offset).join(sibling, ["tree", "place"], "left").drop("place")
+            run.append(F.coalesce(f"sibling{offset}", F.lit(b"")))
+        level = stored(runs.select(
+            "tree", (F.col("at") / fanout).cast("long").alias("at"), "size", "digest",
+            F.when(F.col("size") > 1, F.concat(*run)).otherwise(F.lit(b"")).alias("run")))
+        nodes = level.select("tree", "at", F.ceil(F.col("size") / fanout).alias("size"), F.when(
+            F.col("size") > 1, F.unhex(F.sha2(_hex(F.col("run")), 256))).otherwise(F.col("digest")).alias("digest"))
+        levels.append(level.select("tree", "at", F.array("run").alias("runs")))
         largest = -(-largest // fanout)
 
-    none = F.from_json(F.lit("[]"), _STEPS)
-    steps = leaves.where("size = 1").select("tree", "at", none.alias("steps"))
-    for i, level in enumerate(reversed(levels)):
-        own = level.select("tree", "at", F.array(F.struct("left", "right")).alias("own"))
-        if i:
-            above = steps.select("tree", F.col("at").alias("parent"), "steps")
-            own = own.withColumn("parent", (F.col("at") / fanout).cast("long")).join(above, ["tree", "parent"], "left")
-            steps = own.select("tree", "at", F.concat("own", F.coalesce("steps", none)).alias("steps"))
-        else:
-            steps = own.withColumnRenamed("own", "steps")
-    return roots, steps
+    # The digests of all runs above each run, joined from the root down.
+    paths = None
+    for level in reversed(levels):
+        if paths is not None:
+            above = stored(paths).select("tree", F.col("at").alias("parent"), F.col("runs").alias("more"))
+            level = level.withColumn("parent", (F.col("at") / fanout).cast("long")).join(above, ["tree", "parent"])
+            level = level.select("tree", "at", F.concat("runs", "more").alias("runs"))
+        paths = level
+    if paths is None:
+        return nodes.select("tree", "digest"), leaves.select("tree", "at", F.from_json(F.lit("[]"), _STEPS).alias("steps"))
+
+    def step(run: Column, level: Column) -> Column:
+        slot = ((F.col("at") / F.pow(F.lit(float(fanout)), level)).cast("long") % fanout).cast("int")
+        beside = F.struct(F.substring(run, F.lit(1), slot * _BYTES).alias("left"), F.substring(run, (slot + 1) * _BYTES + 1, F.length(run)).alias("right"))
+        return F.when(F.length(run) > 0, beside)
+
+    places = leaves.select("tree", "at", (F.col("at") / fanout).cast("long").alias("parent"))
+    steps = places.join(paths.withColumnRenamed("at", "parent"), ["tree", "parent"])
+    return nodes.select("tree", "digest"), steps.select("tree", "at", F.array_compact(F.transform("runs", step)).alias("steps"))
 
 
 def build(
@@ -102,27 +91,26 @@ def build(
         F.unhex(F.col(f"row.`{leaf_col}`")).alias("digest"), "row")
     numbered = global_sequence(rows, ["group", "order", "digest"], name="number")
     groups = numbered.groupBy("group").agg(F.min("number").alias("first"), F.count("*").alias("size"))
-    groups = cut(global_sequence(groups, ["group"], name="tree"))
+    groups = stored(global_sequence(groups, ["group"], name="tree"))
+    count, largest = groups.agg(F.count("*"), F.max("size")).first()
     named = small_side(groups.withColumnRenamed("group", "of"), F.coalesce(F.octet_length("of"), F.lit(0)) + _GROUP_BYTES)
-    placed = cut(numbered.join(named, F.col("group").eqNullSafe(F.col("of"))).select(
+    placed = stored(numbered.join(named, F.col("group").eqNullSafe(F.col("of"))).select(
         "tree", (F.col("number") - F.col("first")).alias("at"), "size", "digest", "row"))
 
-    subroots, steps = grow(placed.select("tree", "at", "size", "digest"), fanout)
-    count = groups.count()
-    tops = cut(subroots.select(
+    subroots, steps = grow(placed.select("tree", "at", "size", "digest"), largest or 0, fanout)
+    tops = stored(subroots.select(
         F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("at"), F.lit(count).cast("long").alias("size"), "digest"))
-    top, top_steps = grow(tops, fanout)
+    top, top_steps = grow(tops, count, fanout)
     root = top.first()
-    over = tops.join(top_steps.drop("tree"), "at", "left").select(
-        (F.col("at") + 1).alias("tree"), F.col("digest").alias("subroot"), F.col("steps").alias("top_steps"))
-    over = small_side(cut(over), F.lit(_GROUP_BYTES) + F.coalesce(F.size("top_steps"), F.lit(0)) * 32 * fanout)
-    none = F.from_json(F.lit("[]"), _STEPS)
-    return placed.join(steps, ["tree", "at"], "left").join(over, "tree").select(
+    over = stored(tops.join(top_steps.drop("tree"), "at").select(
+        (F.col("at") + 1).alias("tree"), F.col("digest").alias("subroot"), F.col("steps").alias("top_steps")))
+    over = small_side(over, F.lit(_GROUP_BYTES) + F.size("top_steps") * _BYTES * fanout)
+    return placed.join(steps, ["tree", "at"]).join(over, "tree").select(
         "row",
         _hex(F.col("digest")).alias("leaf"),
         _hex(F.col("subroot")).alias("subroot"),
         F.lit(root and root["digest"].hex()).cast("string").alias("root"),
-        F.concat(F.coalesce("steps", none), F.coalesce("top_steps", none)).alias("steps"),
+        F.concat("steps", "top_steps").alias("steps"),
     )
 
 
