@@ -28,6 +28,9 @@ from tagledger.llm.common import cut, packed
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 19  # of texts aligned at a time
+LONG_CHARS = 100_000
+# How byte-level BPE cuts a text into words before it merges their bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ALIGNED = "n_first int, n_second int, n_groups int, groups string, links array<bigint>"
 
 
@@ -60,20 +63,27 @@ def encoders(first: str, second: bytes) -> tuple[Encoder, Encoder]:
     """The encoders of this task's process: a byte-level BPE file and a SentencePiece model."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from sentencepiece import SentencePieceProcessor
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     bpe = Tokenizer.from_str(first)
     bpe.encode_special_tokens = True  # their names in a text are plain text
     alphabet = _byte_alphabet()
-    entries = [bpe.id_to_token(i) for i in range(bpe.get_vocab_size())]
-    own = [bytes(alphabet[c] for c in entry) for entry in entries]
-    spaced = lambda texts: [e.ids for e in bpe.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+    own = [bytes(alphabet[c] for c in bpe.id_to_token(i)) for i in range(bpe.get_vocab_size())]
+    ranks = {token: i for i, token in enumerate(own) if i not in bpe.get_added_tokens_decoder()}
+    # The same merges in a library that is several times faster, but fails on very long runs of white space.
+    fast = Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_CHARS:
+            return fast.encode_ordinary(f" {text}")
+        return bpe.encode(f" {text}", add_special_tokens=False).ids
 
     pieces = SentencePieceProcessor(model_proto=second)
     byte = re.compile("<0x([0-9A-F]{2})>")
     spell = lambda piece: bytes.fromhex(m[1]) if (m := byte.fullmatch(piece)) else piece.replace("▁", " ").encode()
     other = [spell(pieces.id_to_piece(i)) for i in range(len(pieces))]
-    return Encoder(spaced, own), Encoder(lambda texts: pieces.encode(texts, num_threads=1), other)
+    return Encoder(lambda texts: map(encode, texts), own), Encoder(lambda texts: pieces.encode(texts, num_threads=1), other)
 
 
 def overlaps(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
@@ -152,11 +162,12 @@ def align_documents(
         sides = encoders(*files.value)
         for texts in batches:
             # Long texts make small chunks, so that the tables of tokens stay small.
-            chunk = np.cumsum([len(t or "") for t in texts]) // CHUNK_CHARS
-            rows = [row for _, part in texts.groupby(chunk) for row in align(part.tolist(), *sides)]
-            if digest:
-                rows = [(a, b, n, text and hashlib.sha256(text.encode()).hexdigest(), links) for a, b, n, text, links in rows]
-            yield pd.DataFrame(rows, columns=["n_first", "n_second", "n_groups", "groups", "links"])
+            chunks = np.cumsum([len(t or "") for t in texts]) // CHUNK_CHARS
+            for _, chunk in texts.groupby(chunks):
+                rows = align(chunk.tolist(), *sides)
+                if digest:
+                    rows = [(a, b, n, text and hashlib.sha256(text.encode()).hexdigest(), links) for a, b, n, text, links in rows]
+                yield pd.DataFrame(rows, columns=["n_first", "n_second", "n_groups", "groups", "links"])
 
     return packed(documents).withColumn("aligned", aligned(F.col(f"row.`{text_col}`")))
 

@@ -60,6 +60,18 @@ def test_alphabet_covers_all_bytes(tokenizers):
     assert tokenizers[0].decode(tokenizers[0].encode("é\x00\n").ids) == "é\x00\n"
 
 
+def test_both_libraries_encode_alike(tokenizers):
+    """Texts of any length, whichever library encodes them, and every character between letters, digits and signs."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/{token_alignment.FIRST}", encoding="utf-8") as a, open(f"{folder}/{token_alignment.SECOND}", "rb") as b:
+        first, _ = token_alignment.encoders(a.read(), b.read())
+    chars = [chr(c) for c in [*range(1, 0x3000), *range(0x1F000, 0x1FB00)]]
+    texts = ["".join(f"ab{c}ing 12{c}34 !!{c}..  {c} x" for c in chars[i:i + 500]) for i in range(0, len(chars), 500)]
+    texts += [" " * 1_200_000, "\n" * 99_999 + "a", "don't" * 30_000]
+    plain = [e.ids for e in tokenizers[0].encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+    assert [ids.tolist() for ids in first.of(texts)] == plain
+
+
 def test_query_equals_a_comparison_of_byte_ranges(spark, scratch, tokenizers, monkeypatch):
     monkeypatch.setattr(token_alignment, "CHUNK_CHARS", 50)
     texts = [t if t is None else t[:3000] for t in TEXTS]
