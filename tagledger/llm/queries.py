@@ -6,7 +6,7 @@ and ``labels`` as Parquet, and returns one row per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagledger.llm import (
@@ -17,6 +17,7 @@ from tagledger.llm import (
     line_dedup,
     manifest,
     mixing,
+    personal_data,
     quality,
     secrets,
     similar_texts,
@@ -119,19 +120,33 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(F.col("id").alias("doc_id"), "junk", "toxic", "keep")
 
 
+def _listed(spans) -> Column:
+    """Spans as text: kind, start and stop of each."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in each document, and what labelers agree on besides."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    fixed = F.filter("spans", lambda s: ~s["kind"].isin(*personal_data.GUESSED))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document, by pattern and by the trained field."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     fixed = F.filter("secrets", lambda s: s["kind"] != "model")
-    listed = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         F.col("row.doc_id").alias("doc_id"),
         count("assign").alias("n_assign"),
         count("access").alias("n_access"),
         count("hex").alias("n_hex"),
-        F.sha2(listed(fixed), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(fixed), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 

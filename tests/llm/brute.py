@@ -149,3 +149,26 @@ def manifest(rows, fanout=3):
     root, above = tree([trees[s][0] for s in order])
     return root, {i: (leaf, trees[s][0], sha256("".join(path + over)))
                   for s, over in zip(order, above) for (i, leaf), path in zip(groups[s], trees[s][1])}
+
+
+PERSONAL = [
+    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    ("card", r"[0-9]([\x20-]?[0-9])+"),
+    ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"),
+]
+
+
+def personal_spans(text):
+    """[(start, kind number, end)] of the fixed patterns."""
+    def holds(kind, found):
+        digits = [int(d) for d in found if d.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+            return 14 <= len(digits) <= 19 and total % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    return sorted((m.start(), k, m.end()) for k, (kind, pattern) in enumerate(PERSONAL)
+                  for m in re.finditer(pattern, text or "") if holds(kind, m[0]))
