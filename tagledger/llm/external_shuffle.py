@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagledger.llm.common import cut, packed, small_side
 
@@ -43,11 +44,12 @@ def write_shards(
     text_col: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
     seed: int = 17,
-) -> None:
+) -> StructType:
     """Write ``records`` in random order as Parquet below ``folder``, one folder per shard.
 
-    The files hold the whole record as ``row``, its ``bucket`` and its ``place`` in the bucket; the
-    order of a shard is that of bucket and place. Records without a key are placed by their text.
+    The files hold the whole record as ``row``, its ``bucket`` and its ``place`` in the bucket; the order of
+    a shard is that of bucket and place. Returns the schema to read them with. Records without a key are
+    placed by their text.
     Equal records may meet in one bucket; all are kept. An empty table writes an empty folder. Records
     are numbered as they are read, so ``records`` should come in the same order when read again, as
     from files.
@@ -74,11 +76,15 @@ def write_shards(
         .select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
     )
     shuffled.write.partitionBy("shard").parquet(folder)
+    return shuffled.schema
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_shards`` wrote: row, shard, and slot, the place in the shard counted from 0."""
-    files = spark.read.parquet(folder)
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What ``write_shards`` wrote: row, shard, and slot, the place in the shard counted from 0.
+
+    ``schema`` is what ``write_shards`` returned; a folder without records has no file to tell it.
+    """
+    files = spark.read.schema(schema).parquet(folder)
     order = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket, so a shard's rows in this window stay few.
     starts = files.groupBy("shard", "bucket").count().select(

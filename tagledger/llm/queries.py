@@ -47,10 +47,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place of each document after shuffling all of them into ``SHARDS`` shards."""
     target = shared_folder(spark, "shards")
-    external_shuffle.write_shards(_table(spark, folder, "documents"), target, SHARDS)
+    schema = external_shuffle.write_shards(_table(spark, folder, "documents"), target, SHARDS)
     text = F.col("row.text")
     key = F.coalesce(F.col("row.doc_id").cast("string"), F.xxhash64(text).cast("string"))
-    return external_shuffle.read_shards(spark, target).select(
+    return external_shuffle.read_shards(spark, target, schema).select(
         F.col("row.doc_id").alias("doc_id"),
         external_shuffle.text_size(text).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
@@ -109,7 +109,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near copies that each document belongs to."""
+    """The text and the class of near copies that each document belongs to."""
     return similar_texts.similar_classes(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 

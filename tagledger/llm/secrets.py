@@ -36,6 +36,7 @@ KINDS = ("assign", "access", "hex", "model")
 OUTSIDE, BEGIN, INSIDE = range(3)
 TRAINING_LINES = 2500
 _TOKEN = re.compile(r"[\w+/.\-]+|[^\w\s+/.\-]+")
+_NOTHING = bytes(72)  # weights of a word that training never saw
 _TOKENS_KEPT = 1 << 16  # tokens whose weights a task remembers before it starts afresh
 
 
@@ -130,6 +131,8 @@ class Field:
         self.names, self.weights, self.moves = names, np.zeros((len(names), 3)), np.zeros((3, 3))
         self._fit(tags, place, feature, rounds)
         self.known: dict[str, bytes] = {}
+        self.shapes: dict[tuple, bytes] = {}
+        self.sides = self._sides()
 
     @staticmethod
     def _features(text: str) -> list[list[str]]:
@@ -172,13 +175,28 @@ class Field:
     def _weigh(self, features: Sequence[str]) -> np.ndarray:
         return self.weights[[self.names[f] for f in features if f in self.names]].sum(axis=0)
 
+    def _sides(self) -> dict[str, bytes]:
+        """For each word that training saw, what it adds to the tokens after, two after and before it."""
+        sides: dict[str, np.ndarray] = {}
+        for k, side in enumerate(("before ", "earlier ", "after ")):
+            for name, i in self.names.items():
+                if name.startswith(side):
+                    sides.setdefault(name[len(side):], np.zeros((3, 3)))[k] = self.weights[i]
+        return {word: parts.tobytes() for word, parts in sides.items()}
+
     def _parts(self, token: str) -> bytes:
         """What a token adds to its own scores and to those of the tokens after, two after and before it."""
         if len(self.known) >= _TOKENS_KEPT:
             self.known.clear()
-        near = token.lower()[:16]
-        parts = np.array([self._weigh(shape(token)), *(self._weigh([f"{side} {near}"]) for side in ("before", "earlier", "after"))])
-        self.known[token] = parts.tobytes()
+        # Plain words are of few shapes, told apart by less than all features.
+        title = token[1:].islower() and token[0].isupper()
+        if token.isalpha() and (title or token.islower()):
+            key = (len(token), title, token.upper() != token, len(set(token)) // 4, token.isascii())
+        else:
+            key = shape(token)
+        if key not in self.shapes:
+            self.shapes[key] = self._weigh(shape(token)).tobytes()
+        self.known[token] = self.shapes[key] + self.sides.get(token.lower()[:16], _NOTHING)
         return self.known[token]
 
     def scores(self, own: Sequence[str], whole: Sequence[str]) -> np.ndarray:

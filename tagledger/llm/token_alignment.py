@@ -53,7 +53,7 @@ class Encoder:
         """The ids of each text after a leading space; none where they do not spell it."""
         found = []
         for text, ids in zip(texts, self.encode(texts), strict=True):
-            spelled = b"".join([self.tokens[i] for i in ids]) == f" {text}".encode()
+            spelled = b"".join(map(self.tokens.__getitem__, ids)) == f" {text}".encode()
             found.append(np.array(ids if spelled else [], np.int64))
         return found
 
@@ -89,12 +89,13 @@ def encoders(first: str, second: bytes) -> tuple[Encoder, Encoder]:
 def overlaps(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
     """All (first, second) tokens that share bytes, each once.
 
-    Both tables have doc, start and a token's number in a column named like the table. Starts ascend
-    over the whole table, and both sides of a document start at the same byte.
+    Both tables have doc, start and a token's number, counted from 0, in a column named like the table. Starts
+    ascend over the whole table, and both sides of a document start at the same byte.
     """
-    covering = lambda a, b: pd.merge_asof(a, b.assign(begin=b["start"]), on="start", by="doc")
-    ahead, back = covering(first, second), covering(second, first)
-    back = back[back["begin"] < back["start"]]  # tokens that start together have found each other already
+    ahead = pd.merge_asof(first, second.assign(begin=second["start"]), on="start", by="doc")
+    found = np.zeros(len(second), bool)  # tokens that start together have found each other already
+    found[ahead["second"].to_numpy()[(ahead["begin"] == ahead["start"]).to_numpy()]] = True
+    back = pd.merge_asof(second[~found], first, on="start", by="doc")
     return pd.concat([ahead[["first", "second"]], back[["first", "second"]]], ignore_index=True)
 
 
