@@ -42,9 +42,9 @@ def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Columns of these names that the documents bring along are replaced.
     """
     target = shared_folder(spark, "shards")
-    external_shuffle.write_shards(docs, target, SHARDS)
+    schema = external_shuffle.write_shards(docs, target, SHARDS)
     own = [F.col(f"row.`{c}`") for c in without(docs, ["shard", "slot"])]
-    return external_shuffle.read_shards(spark, target).select(*own, "shard", "slot")
+    return external_shuffle.read_shards(spark, target, schema).select(*own, "shard", "slot")
 
 
 STAGES = [
