@@ -54,6 +54,7 @@ from tagledger.operators.dedup import top_value_per_key
 from tagledger.operators.sets import replace_period
 from tagledger.operators.temporal import asof_lookup, prefix_extreme, range_bucket
 from tagledger.session import checkpoint_dir
+from tagledger.sinks.periods import replace_periods
 from tagledger.sources.tables import Tables
 
 ACTIVATION_COLUMNS = [
@@ -702,17 +703,11 @@ class BillingRun:
 def save_period_verdicts(run: BillingRun, path: str) -> None:
     """Store this run's verdicts as D's month of a history table partitioned by year and month.
 
-    Dynamic partition overwrite replaces exactly that month, so a rerun of the same run date
-    leaves the same history and every other period untouched.
+    Exactly that month is replaced, also by a run without rows, so a rerun of the same run date leaves
+    the same history and every other period untouched.
     """
-    fresh = run.report().select(*HISTORY_COLUMNS).distinct()
-    (
-        fresh.repartition("ref_year", "ref_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ref_year", "ref_month")
-        .parquet(path)
-    )
+    d = last_day(run.as_of)
+    replace_periods(run.report().select(*HISTORY_COLUMNS).distinct(), path, [(d.year, d.month)])
 
 
 def run_months(first: date, last: date) -> list[date]:
@@ -865,8 +860,11 @@ def run_replacement_billing_backfill(
     spark,
     source,
     cfg: BillingConfig = BillingConfig(),
-    first_month: date = date(2024, 1, 1),
+    first_month: date | None = None,
 ) -> DataFrame:
-    return replacement_billing_backfill(
-        Tables(spark, source), first_month, last_day(cfg.as_of), cfg
-    )
+    """Bill every month from ``first_month``, by default that of the oldest order, up to the run date."""
+    t = Tables(spark, source)
+    if first_month is None:
+        oldest = t.tag_orders.agg(F.min("ordered_ts")).first()[0]
+        first_month = min(oldest.date(), last_day(cfg.as_of)) if oldest else last_day(cfg.as_of)
+    return replacement_billing_backfill(t, first_month, last_day(cfg.as_of), cfg)

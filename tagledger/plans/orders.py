@@ -187,10 +187,10 @@ def export_order_counter_extract(
     The rows are computed once; the log row is appended only after all writes succeeded.
     """
     require_declared(spark, source, ["tag_orders", "shipment_tags", "activations"])
-    rows = run_order_counter_extract(spark, source, cfg).orderBy("row_no")
+    rows = run_order_counter_extract(spark, source, cfg)
     name = dated_name(cfg.as_of, suffix)
     paths = [f"{d.rstrip('/')}/{name}" for d in destinations]
-    export_delimited(rows, paths, ",", max_bytes=max_bytes)
+    export_delimited(rows, paths, ",", max_bytes=max_bytes, order=["row_no"])
     append_export_log(spark, log_path, paths[0], label, exported_at or datetime.now())
     return paths
 

@@ -11,6 +11,7 @@ backfill table partitioned by year and month.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tagledger.config import SnapshotConfig
 from tagledger.functions.columns import clamp_floor, label_by_pattern, lit_date
 from tagledger.operators.dedup import latest_per_key
+from tagledger.session import checkpoint_dir
 from tagledger.sinks.exports import (
     MAX_FILE_BYTES,
     append_export_log,
@@ -26,8 +28,9 @@ from tagledger.sinks.exports import (
     export_csv,
     export_delimited,
 )
+from tagledger.sinks.periods import replace_periods
 from tagledger.sources.audit import require_declared
-from tagledger.sources.tables import Tables
+from tagledger.sources.tables import Tables, read_if_present
 
 SNAPSHOT_COLUMNS = [
     "ref_year",
@@ -139,16 +142,21 @@ def export_weekly_tag_snapshot_csv(
     return destination
 
 
-def write_snapshot_backfill(rows: DataFrame, path: str) -> None:
+def write_snapshot_backfill(rows: DataFrame, path: str, periods: list[tuple[int, int]] | None = None) -> None:
     """Save snapshot rows as a table partitioned by year and month.
 
-    Dynamic partition overwrite replaces exactly the periods present in ``rows``, so rebuilding
-    one month leaves every other month untouched.
+    Only ``periods``, by default those present in ``rows``, are replaced, so rebuilding one month leaves every
+    other month untouched; a month that no longer has rows becomes empty.
     """
-    (
-        rows.repartition("ref_year", "ref_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ref_year", "ref_month")
-        .parquet(path)
-    )
+    replace_periods(rows, path, periods)
+
+
+def run_saved_snapshot_backfill(
+    spark: SparkSession, source: str, cfg: SnapshotConfig = SnapshotConfig()
+) -> DataFrame:
+    """The backfill as a table in a new shared folder, read from there."""
+    path = f"{checkpoint_dir(spark)}/snapshots-{uuid.uuid4().hex}"
+    rows = run_snapshot_backfill(spark, source, cfg)
+    write_snapshot_backfill(rows, path)
+    written = read_if_present(spark, path, rows.schema)
+    return rows if written is None else written.select(*SNAPSHOT_COLUMNS)

@@ -14,6 +14,7 @@ from tagledger.sinks.exports import (
     export_csv,
     export_delimited,
 )
+from tagledger.sinks.periods import replace_periods
 
 
 def _files(folder):
@@ -40,7 +41,7 @@ def test_delimited_round_trip_keeps_blanks_and_has_headers(spark, scratch):
         files = _lines(f"{scratch}/{dest}")
         assert all(f[0] == "k,a,b,c" for f in files)
         body = sorted(line for f in files for line in f[1:])
-        assert body == ["1,  lead,trail  ,", "2,,b,true"]
+        assert body == ["1,  lead,trail  ,", "2,,b,t"]
 
 
 def test_delimited_rejects_separator_and_line_breaks(spark, scratch):
@@ -123,12 +124,36 @@ def test_export_log_appends(spark, scratch):
 
 def test_serial_export_is_one_ordered_sequence(spark, scratch):
     df = spark.createDataFrame([(i, f"v{i}") for i in range(300, 0, -1)], "k int, v string").repartition(4)
-    export_delimited(df, [f"{scratch}/serial"], ",", max_bytes=1000, serial_order=["k"])
+    export_delimited(df, [f"{scratch}/serial"], ",", max_bytes=1000, order=["k"])
     files = _lines(f"{scratch}/serial")
     keys = [int(line.split(",")[0]) for f in files for line in f[1:]]
     assert keys == list(range(1, 301)) and len(files) > 1
 
 
+def test_files_fill_up_whatever_the_width_of_rows(spark, scratch):
+    """A few wide rows leave the other files well filled; ties in the order are spread over files."""
+    rows = [(i // 500, "x" * (3500 if i % 700 == 0 else 20)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(5)
+    for name, order in (("ordered", ["k"]), ("any", None)):
+        stats = export_delimited(df, [f"{scratch}/{name}"], ",", max_bytes=5000, order=order)
+        files = _files(f"{scratch}/{name}")
+        assert max(map(os.path.getsize, files)) <= 5000 and len(files) < 2 * stats.total_bytes / 4500 + 2
+        found = [tuple(line.split(",")) for f in _lines(f"{scratch}/{name}") for line in f[1:]]
+        assert sorted(found) == sorted((str(k), v) for k, v in rows)
+        assert order is None or [int(k) for k, _ in found] == sorted(k for k, _ in rows)
+
+
+def test_a_period_without_rows_is_replaced_too(spark, scratch):
+    table = spark.createDataFrame([(2024, m, i) for m in (5, 6) for i in range(3)], "ref_year int, ref_month int, v int")
+    path = f"{scratch}/months"
+    replace_periods(table, path)
+    replace_periods(table.where("v > 5"), path, [(2024, 6)])
+    replace_periods(table.where("v > 5"), path, [(2023, 1)])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("ref_month", "v").collect()) == [(5, 0), (5, 1), (5, 2)]
+    with pytest.raises(ValueError):
+        replace_periods(table, path, [(2024, 6)])
+
+
 def test_history_save_replaces_only_the_run_month(spark, data_root, scratch):
     from tagledger.plans.billing import BillingRun, save_period_verdicts
     from tagledger.sources.tables import Tables
