@@ -17,7 +17,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tagledger.plans import (
-    billing, chains, clones, cohorts, movement, orders, parking, partners, risk, settlement, snapshot, usage,
+    billing, chains, charges, clones, cohorts, identity, movement, occupancy, orders, parking, partners, reach,
+    risk, settlement, snapshot, trips, usage,
 )
 from tagledger.session import apply_recommended
 from tagledger.sources import audit
@@ -65,6 +66,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "partner_parking_statement": partners.run_partner_parking_statement,
     "subscription_base_movement": movement.run_subscription_base_movement,
     "partner_members": partners.run_partner_members,
+    "inactive_tag_charges": charges.run_inactive_tag_charges,
+    "merchant_reach_rollup": reach.run_merchant_reach_rollup,
+    "parking_peak_occupancy": occupancy.run_parking_peak_occupancy,
+    "toll_trip_matrix": trips.run_toll_trip_matrix,
+    "customer_identity_resolution": identity.run_customer_identity_resolution,
     "quarantine_bad_txns": usage.run_quarantine_bad_txns,
     "approx_distinct_subscriptions": usage.run_approx_distinct_subscriptions,
     "approx_ticket_percentiles": usage.run_approx_ticket_percentiles,

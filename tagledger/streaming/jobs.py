@@ -27,6 +27,9 @@ from tagledger.plans.usage import TXN_COLUMNS, first_versions
 from tagledger.sources.tables import read_if_present
 
 
+TOTALS = "day date, merchant_id bigint, txn_count bigint, gross decimal(22,2), batch_id bigint"
+
+
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, cfg: StreamConfig) -> DataFrame:
     return (
         spark.readStream.schema(schema)
@@ -64,14 +67,14 @@ class FirstSeenTable:
     with an anti-join against the table's ids, so each id is written once, however late it comes.
     The table is the state: it is partitioned by ``batch_id``.
 
-    Each batch also writes the daily totals of the transactions it saw first (a small delta per
-    day and merchant), so running totals are the sum of the deltas, maintained as the stream
-    advances. The totals leave out transactions that arrived more than ``lateness`` after their
-    time. Each batch overwrites exactly its own ``batch_id`` partitions, so a batch replayed after a
-    failure rewrites the same rows and deltas instead of adding them again.
+    With ``lateness``, transactions that arrive later than that after their own time are left out first:
+    a later version that is on time still counts. Each batch then also writes the daily totals of the
+    transactions it saw first (a small delta per day and merchant), so running totals are the sum of the
+    deltas, maintained as the stream advances. Each batch overwrites exactly its own ``batch_id`` partitions, so a
+    batch replayed after a failure rewrites the same rows and deltas instead of adding them again.
     """
 
-    def __init__(self, path: str, lateness: str):
+    def __init__(self, path: str, lateness: str | None = None):
         self.path = path.rstrip("/")
         self.lateness = lateness
 
@@ -98,25 +101,23 @@ class FirstSeenTable:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.lateness:
+            batch = batch.where(F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {self.lateness}"))
         fresh = first_versions(batch)
         seen = self._rows(spark)
         if seen is not None:
             ids = seen.where(F.col("batch_id") < batch_id).select("txn_id")
             fresh = fresh.join(ids, "txn_id", "left_anti")
         self._write(fresh, batch_id, self.rows_path)
-        on_time = F.col("posted_ts") <= F.col("txn_ts") + F.expr(f"INTERVAL {self.lateness}")
-        written = self._rows(spark).where((F.col("batch_id") == batch_id) & on_time)
-        self._write(daily_totals_from_first_seen(written), batch_id, self.totals_path)
+        if self.lateness:
+            written = self._rows(spark).where(F.col("batch_id") == batch_id)
+            self._write(daily_totals_from_first_seen(written), batch_id, self.totals_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._rows(spark).select(*TXN_COLUMNS)
 
 
-def stream_txn_first_seen(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, cfg: StreamConfig = StreamConfig()
-) -> str:
-    """Keep each transaction id once, in its first-arriving version, in the table at ``target``."""
-    table = FirstSeenTable(target, cfg.lateness)
+def _run_to_table(spark: SparkSession, folder: str, table: FirstSeenTable, checkpoint: str, cfg: StreamConfig) -> str:
     query = (
         _file_stream(spark, folder, TOLL_TXNS, cfg)
         .writeStream.foreachBatch(table.merge_batch)
@@ -127,18 +128,32 @@ def stream_txn_first_seen(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return target
+    return table.path
 
 
-def read_first_seen(spark: SparkSession, target: str, cfg: StreamConfig = StreamConfig()) -> DataFrame:
-    return FirstSeenTable(target, cfg.lateness).read(spark)
+def stream_txn_first_seen(
+    spark: SparkSession, folder: str, target: str, checkpoint: str, cfg: StreamConfig = StreamConfig()
+) -> str:
+    """Keep each transaction id once, in its first-arriving version, in the table at ``target``."""
+    return _run_to_table(spark, folder, FirstSeenTable(target), checkpoint, cfg)
+
+
+def read_first_seen(spark: SparkSession, target: str) -> DataFrame:
+    return FirstSeenTable(target).read(spark)
+
+
+def stream_daily_totals(
+    spark: SparkSession, folder: str, target: str, checkpoint: str, cfg: StreamConfig = StreamConfig()
+) -> str:
+    """Keep daily totals per merchant at ``target``, each transaction counted in its first version on time."""
+    return _run_to_table(spark, folder, FirstSeenTable(target, cfg.lateness), checkpoint, cfg)
 
 
-def read_daily_totals(spark: SparkSession, target: str, cfg: StreamConfig = StreamConfig()) -> DataFrame:
+def read_daily_totals(spark: SparkSession, target: str) -> DataFrame:
     """Running daily totals per merchant: the sum of the per-batch deltas written by the job."""
-    deltas = spark.read.parquet(FirstSeenTable(target, cfg.lateness).totals_path)
+    deltas = spark.read.schema(TOTALS).parquet(FirstSeenTable(target).totals_path)
     return deltas.groupBy("day", "merchant_id").agg(
-        F.sum("txn_count").cast("bigint").alias("txn_count"), F.sum("gross").alias("gross")
+        F.sum("txn_count").cast("bigint").alias("txn_count"), F.sum("gross").cast("decimal(22,2)").alias("gross")
     )
 
 

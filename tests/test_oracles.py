@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tagledger.plans import (
-    billing, chains, clones, cohorts, movement, orders, parking, partners, settlement, snapshot, usage,
+    billing, chains, charges, clones, cohorts, identity, movement, occupancy, orders, parking, partners, reach, settlement, snapshot,
+    trips, usage,
 )
 from tests.oracle import SQL_DIR, assert_same_bag, duck_rows
 
@@ -40,6 +41,11 @@ REPORTS = {
     "merchant_settlement_adjustments": settlement.run_merchant_settlement_adjustments,
     "partner_parking_statement": partners.run_partner_parking_statement,
     "subscription_base_movement": movement.run_subscription_base_movement,
+    "inactive_tag_charges": charges.run_inactive_tag_charges,
+    "merchant_reach_rollup": reach.run_merchant_reach_rollup,
+    "parking_peak_occupancy": occupancy.run_parking_peak_occupancy,
+    "toll_trip_matrix": trips.run_toll_trip_matrix,
+    "customer_identity_resolution": identity.run_customer_identity_resolution,
     "quarantine_bad_txns": usage.run_quarantine_bad_txns,
 }
 

@@ -66,11 +66,25 @@ def test_first_seen_keeps_smallest_posted_version_across_batches_and_restarts(sp
     # Rerunning with nothing new changes nothing.
     jobs.stream_txn_first_seen(spark, src, out, ck, cfg)
     assert jobs.read_first_seen(spark, out).count() == 3
-    totals = jobs.read_daily_totals(spark, out).collect()
+    jobs.stream_daily_totals(spark, src, f"{scratch}/totals", f"{scratch}/progress", cfg)
+    totals = jobs.read_daily_totals(spark, f"{scratch}/totals").collect()
     assert sum(r.txn_count for r in totals) == 3
     assert sum(r.gross for r in totals) == Decimal("12.00")
 
 
+def test_totals_count_the_first_version_that_is_on_time(spark, scratch):
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    cfg = StreamConfig(max_files_per_trigger=1)
+    late, day = 24 * 50, 24 * 49
+    write_file(spark, src, [txn(1, late, "5.00")], TOLL_TXNS, 0)
+    jobs.stream_daily_totals(spark, src, out, ck, cfg)
+    assert jobs.read_daily_totals(spark, out).count() == 0
+    write_file(spark, src, [txn(1, late + 1, "6.00", txn_h=day), txn(2, late + 2, "1.00", txn_h=day)], TOLL_TXNS, 1)
+    write_file(spark, src, [txn(1, late + 3, "7.00", txn_h=day), txn(3, late + 3, "9.00")], TOLL_TXNS, 2)
+    jobs.stream_daily_totals(spark, src, out, ck, cfg)
+    assert [(r.txn_count, r.gross) for r in jobs.read_daily_totals(spark, out).collect()] == [(2, Decimal("7.00"))]
+
+
 def test_parking_feed_stream_equals_batch_feed(spark, scratch):
     merchants = spark.createDataFrame(
         [(30, 30, "G", "T", "parking", True), (31, 5, "H", "U", "parking", False)],
