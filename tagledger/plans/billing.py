@@ -222,6 +222,26 @@ def root_origins(
     )
 
 
+def tag_campaigns(orders: DataFrame) -> DataFrame:
+    """Distinct (nfc, campaign) of enriched orders, by the month of the order."""
+    return orders.where(F.col("nfc").isNotNull()).select(
+        F.upper("nfc").alias("nfc"), "campaign",
+        F.year("order_date").alias("ref_year"), F.month("order_date").alias("ref_month")).distinct()
+
+
+def save_tag_campaigns(t: Tables, path: str, cfg: BillingConfig = BillingConfig(), *, all_months: bool = False) -> None:
+    """Keep the table from tag code to order campaign at ``path`` up to date with the run date.
+
+    Only orders of D's month are read and only that month is replaced. ``all_months`` builds the table anew
+    from all orders before the run date.
+    """
+    orders, periods = t.tag_orders, None
+    if not all_months:
+        d = last_day(cfg.as_of)
+        orders, periods = orders.where(F.col("ordered_ts") >= lit_ts(month_start_of(d))), [(d.year, d.month)]
+    replace_periods(tag_campaigns(enrich_orders(orders, t.shipment_tags, cfg.as_of, cfg)), path, periods)
+
+
 def attribute_origin(
     acts: DataFrame,
     orders: DataFrame,
@@ -241,6 +261,10 @@ def attribute_origin(
         labelled = acts.join(wanted.distinct(), "subscription_id", "left_semi")
         roots = labelled.select("root_id").where(F.col("root_id").isNotNull()).distinct()
         root_rows = acts.join(roots, "root_id", "left_semi")
+        # The roots' codes are few, so the orders and promotions of all others go before any shuffle.
+        codes = root_rows.where(F.col("parent_id").isNull()).select(F.upper("nfc").alias("_code")).where("_code IS NOT NULL").distinct()
+        orders = orders.join(codes, F.upper("nfc") == F.col("_code"), "left_semi")
+        promos = promos.join(codes, F.upper("nfc") == F.col("_code"), "left_semi")
     origins = root_origins(root_rows, orders, promos, cfg).where(F.col("root_id").isNotNull())
     label = F.when(
         matches("campaign", cfg.origin_campaign_ilike, ignore_case=True), cfg.origin_campaign_label
@@ -486,6 +510,17 @@ def billing_timeline(current: DataFrame, history: DataFrame, as_of: date) -> Dat
     return current.select(*cols).unionByName(past)
 
 
+def own_history(timeline: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of ``timeline`` that can bear on the orders of this run: theirs, and those of the same contracts.
+
+    Orders and contracts of one month are few, so the saved verdicts are filtered where they are read.
+    """
+    orders = current.select("order_no").distinct()
+    own = timeline.join(orders, "order_no", "left_semi")
+    roots = own.select("root_id").where("root_id IS NOT NULL").distinct()
+    return timeline.join(roots, "root_id", "left_semi").unionByName(own.where("root_id IS NULL"), allowMissingColumns=False)
+
+
 def limit_free_replacements(timeline: DataFrame, months: int = 12, fee: int = 8) -> DataFrame:
     """Demote ``ok`` rows of a contract that already had an ``ok`` order with a lower number dated
     at most ``months`` earlier (no upper bound); then price: fee for ok, 0 for repeat_free.
@@ -606,8 +641,12 @@ class BillingRun:
         *,
         history: DataFrame | None = None,
         run_ts: datetime | None = None,
+        campaigns: DataFrame | None = None,
     ):
+        """``campaigns`` is the table that ``save_tag_campaigns`` maintains; without it, each run derives the
+        tags' campaigns from all past orders."""
         self.t = t
+        self.campaigns = campaigns
         self.cfg = cfg
         self.as_of = cfg.as_of
         self.history = history if history is not None else t.replacement_log
@@ -626,6 +665,13 @@ class BillingRun:
     def orders(self) -> DataFrame:
         return enrich_orders(self.t.tag_orders, self.t.shipment_tags, self.as_of, self.cfg)
 
+    @_stage
+    def month_orders(self) -> DataFrame:
+        """Enriched orders of D's month; no older order is joined with its tags."""
+        start = month_start_of(last_day(self.as_of))
+        return enrich_orders(
+            self.t.tag_orders.where(F.col("ordered_ts") >= lit_ts(start)), self.t.shipment_tags, self.as_of, self.cfg)
+
     @_stage
     def origins(self) -> DataFrame:
         return attribute_origin(self.activations(), self.orders(), self.t.promo_tags, self.cfg)
@@ -634,7 +680,7 @@ class BillingRun:
     def candidates(self) -> DataFrame:
         # The month's orders are few and feed both the key pruning and the lookup: compute once.
         checkpoint_dir(self.t.spark)
-        month = candidate_orders(self.orders(), self.as_of, self.cfg).checkpoint(eager=True)
+        month = candidate_orders(self.month_orders(), self.as_of, self.cfg).checkpoint(eager=True)
         return activation_after(month, self.activations(), "nfc", "order_date").distinct()
 
     @_stage
@@ -662,7 +708,7 @@ class BillingRun:
     def classified(self) -> DataFrame:
         needed = attribute_origin(
             self.activations(),
-            self.orders(),
+            self.orders() if self.campaigns is None else self.campaigns,
             self.t.promo_tags,
             self.cfg,
             only=self.picked().select("replaced_id"),
@@ -684,7 +730,8 @@ class BillingRun:
 
     @_stage
     def verdicts(self) -> DataFrame:
-        return limit_free_replacements(self.timeline(), self.cfg.free_months, self.cfg.fee)
+        needed = own_history(self.timeline(), self.classified())
+        return limit_free_replacements(needed, self.cfg.free_months, self.cfg.fee)
 
     @_stage
     def report(self) -> DataFrame:

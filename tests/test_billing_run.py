@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from tagledger.config import BillingConfig
 from tagledger.plans import billing
 from tagledger.schemas import DECLARED
+from tagledger.sources.tables import Tables
 
 GOOD, OTHER = "411111", "999999"
 ORDERED, RUN = datetime(2024, 6, 5, 9), datetime(2024, 7, 1)
@@ -105,3 +107,15 @@ def test_backfill_starts_with_the_oldest_order(spark, source, monkeypatch):
     got = {tuple(r) for r in billing.run_replacement_billing_backfill(spark, source).collect()}
     assert billed == [date(2024, 6, 1), date(2024, 7, 1)]
     assert {r[:-1] for r in got} == {r[:-1] for r in _expected_report()}
+
+
+def test_a_saved_campaign_table_gives_the_same_report(spark, source, scratch):
+    t, path = Tables(spark, source), f"{scratch}/campaigns"
+    billing.save_tag_campaigns(t, path, BillingConfig(as_of=date(2024, 6, 1)), all_months=True)
+    before = spark.read.parquet(path).count()
+    billing.save_tag_campaigns(t, path)
+    billing.save_tag_campaigns(t, path)  # a rerun changes nothing
+    saved = spark.read.parquet(path)
+    assert before == 1 and {(r.nfc, r.ref_month) for r in saved.collect()} == {("OLD1", 5)} | {(f"NEW{k}", 6) for k in range(1, 7)}
+    run = billing.BillingRun(t, campaigns=saved)
+    assert {tuple(r) for r in run.report().collect()} == _expected_report()
