@@ -523,10 +523,10 @@ def own_history(timeline: DataFrame, current: DataFrame) -> DataFrame:
 
 def limit_free_replacements(timeline: DataFrame, months: int = 12, fee: int = 8) -> DataFrame:
     """Demote ``ok`` rows of a contract that already had an ``ok`` order with a lower number dated
-    at most ``months`` earlier (no upper bound); then price: fee for ok, 0 for repeat_free.
+    at most ``months`` earlier (no upper bound); then price: fee for ok, 0 for rows demoted here.
 
     Only the input reasons block, so an order demoted here still blocks later ones, while a stored
-    ``repeat_free`` does not. NULL roots and order numbers never block and are never blocked.
+    ``repeat_free`` does not, and has no price of its own. NULL roots and order numbers never block and are never blocked.
     """
     ok = F.col("reason") == REASON_OK
     scanned = prefix_extreme(
@@ -542,20 +542,21 @@ def limit_free_replacements(timeline: DataFrame, months: int = 12, fee: int = 8)
     )
     blocked = ok & (F.col("_latest_earlier_ok") >= F.add_months("order_date", -months))
     reason = F.when(blocked, F.lit(REASON_REPEAT)).otherwise(F.col("reason"))
-    amount = first_match([(reason == REASON_OK, fee), (reason == REASON_REPEAT, 0)], None)
+    amount = first_match([(blocked, 0), (ok, fee)], None)
     return (
-        scanned.withColumn("reason", reason)
-        .withColumn("sponsor_amount", amount.cast("int"))
+        scanned.withColumn("sponsor_amount", amount.cast("int"))
+        .withColumn("reason", reason)
         .drop("_latest_earlier_ok")
     )
 
 
 def sponsor_invoice_summary(priced: DataFrame) -> DataFrame:
-    """Per billing month and verdict: rows, distinct orders and the sponsor's total."""
+    """Per billing month and verdict: rows, distinct orders and the sponsor's total (0 for repeats, stored ones too)."""
+    due = F.when(F.col("reason") == REASON_REPEAT, 0).otherwise(F.col("sponsor_amount"))
     return priced.groupBy("ref_year", "ref_month", "reason").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("order_no").alias("orders"),
-        F.sum("sponsor_amount").cast("bigint").alias("sponsor_total"),
+        F.sum(due).cast("bigint").alias("sponsor_total"),
     )
 
 

@@ -49,8 +49,8 @@ def test_free_replacement_rule_equals_its_definition(spark):
 
     expected = sorted(((r[2], r[3], r[4], verdict(r)) for r in rows), key=str)
     assert sorted(((r.order_no, r.order_date, r.root_id, r.reason) for r in got), key=str) == expected
-    for r in got:
-        assert r.sponsor_amount == {"ok": 8, "repeat_free": 0}.get(r.reason)
+    prices = sorted(((r.order_no, r.sponsor_amount) for r in got), key=str)
+    assert prices == sorted(((r[2], {"ok": 8, "repeat_free": 0}.get(verdict(r)) if r[5] == "ok" else None) for r in rows), key=str)
     amounts = {(r.order_no, r.root_id): r.reason for r in got}
     assert amounts[(500, 900)] == "ok"  # lowest number of its contract
     assert amounts[(501, 900)] == "repeat_free"  # a lower number dated later still blocks
