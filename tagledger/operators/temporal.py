@@ -16,7 +16,7 @@ NULL keys never match: a window would put them together, whereas ``=`` in a join
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,24 +48,23 @@ def range_bucket(width: int):
     return bucket
 
 
-def prefix_extreme(
+def prefix_extremes(
     rows: DataFrame,
     by: Sequence[str],
     order: str,
-    value: Column,
-    contributes: Column,
+    values: Mapping[str, Column],
     *,
     bucket,
     extreme: str = "max",
     descending: bool = False,
     strict: bool = False,
-    out: str = "prefix_value",
 ) -> DataFrame:
-    """Add ``out``: the max (or min) of ``value`` over contributing rows of the same ``by`` key at or
+    """Add a column for each of ``values``: its max (or min) over the rows of the same ``by`` key at or
     before this row in ``order`` (strictly before with ``strict``; later rows first with
-    ``descending``). Rows with a NULL key or order get NULL.
+    ``descending``). NULL values do not take part. Rows with a NULL key or order get NULL.
 
-    ``bucket`` maps the order column to a coarse, non-decreasing slice number.
+    ``bucket`` maps the order column to a coarse, non-decreasing slice number. All values are found in one
+    scan, so the rows are shuffled once however many there are.
     """
     agg = F.max if extreme == "max" else F.min
     best = F.greatest if extreme == "max" else F.least
@@ -79,72 +78,90 @@ def prefix_extreme(
     keyed = keyed & F.col(order).isNotNull()
     # Rows without a key can neither give nor get a value, and would all meet in one window.
     unkeyed = rows.where(~keyed)
-    staged = rows.where(keyed).withColumn("_o", o).withColumn("_b", b).withColumn(
-        "_v", F.when(contributes, value)
-    )
+    own = {f"_v{i}": value for i, value in enumerate(values.values())}
+    staged = rows.where(keyed).withColumns({"_o": o, "_b": b, **own})
     # Level 2: running value inside each (key, bucket) block; peers (equal order) count unless
     # strict. This is the only step that shuffles the rows themselves.
     frame_end = -1 if strict else Window.currentRow
     inside = Window.partitionBy(*by, "_b").orderBy("_o").rangeBetween(
         Window.unboundedPreceding, frame_end
     )
-    scanned = staged.withColumn("_in", agg("_v").over(inside))
+    scanned = staged.withColumns({f"_in{v}": agg(v).over(inside) for v in own})
     # Level 1: one summary row per block, aggregated where the blocks already are (no shuffle),
     # then the value of all earlier blocks of the key from a window over the small summaries.
-    blocks = scanned.groupBy(*by, "_b").agg(agg("_v").alias("_bv"))
+    blocks = scanned.groupBy(*by, "_b").agg(*[agg(v).alias(f"_block{v}") for v in own])
     earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select(*by, "_b", agg("_bv").over(earlier).alias("_prior"))
+    prior = blocks.select(*by, "_b", *[agg(f"_block{v}").over(earlier).alias(f"_prior{v}") for v in own])
     joined = scanned.join(prior, [*by, "_b"], "left")
-    found = joined.withColumn(out, best(F.col("_prior"), F.col("_in"))).drop(
-        "_o", "_b", "_v", "_in", "_prior"
-    )
-    nothing = F.lit(None).cast(found.schema[out].dataType)
-    return found.unionByName(unkeyed.withColumn(out, nothing))
+    found = joined.withColumns(
+        {out: best(F.col(f"_prior{v}"), F.col(f"_in{v}")) for out, v in zip(values, own, strict=True)}
+    ).drop("_o", "_b", *[f"{part}{v}" for v in own for part in ("", "_in", "_prior")])
+    nothing = {out: F.lit(None).cast(found.schema[out].dataType) for out in values}
+    return found.unionByName(unkeyed.withColumns(nothing))
 
 
-def asof_lookup(
+def prefix_extreme(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    value: Column,
+    contributes: Column,
+    *,
+    out: str = "prefix_value",
+    **options,
+) -> DataFrame:
+    """``prefix_extremes`` of one value, which only the rows that meet ``contributes`` give."""
+    return prefix_extremes(rows, by, order, {out: F.when(contributes, value)}, **options)
+
+
+def asof_lookups(
     probes: DataFrame,
-    events: DataFrame,
+    histories: Mapping[str, tuple[DataFrame, str, Column]],
     by: Sequence[str],
     probe_time: str,
-    event_time: str,
-    value: Column,
     *,
     extreme: str,
     descending: bool,
     bucket=month_bucket,
-    out: str = "match",
     prune_events: bool = True,
 ) -> DataFrame:
-    """For each probe, the extreme ``value`` among events of its key at or before its time
-    (``descending=False``) or at or after it (``descending=True``); NULL when none.
+    """For each probe and each of ``histories``, the extreme value among events of its key at or before
+    its time (``descending=False``) or at or after it (``descending=True``); NULL when none.
 
-    Probe and event columns other than the keys must not clash; the result has the probe columns
-    plus ``out``. With ``prune_events`` the events are first semi-joined to the probes' keys, so a
-    small probe set (one month's orders) scans only the events of its own keys.
+    A history is (events, name of their time column, value). The result has the probe columns plus one
+    column per history, under its name. Probes and the events of all histories are scanned together. With
+    ``prune_events`` the events are first semi-joined to the probes' keys, so a small probe set (one
+    month's orders) scans only the events of its own keys.
     """
-    probe_cols = probes.columns
-    ev = events.select(*by, F.col(event_time).alias("_t"), value.alias("_val"))
+    keys = None
     if prune_events:
         keyed = F.lit(True)
         for k in by:
             keyed = keyed & F.col(k).isNotNull()
         keys = probes.select(*by).where(keyed).distinct()
-        ev = ev.join(keys, list(by), "left_semi")
-    pr = probes.withColumn("_t", F.col(probe_time))
-    value_type = ev.schema["_val"].dataType
-    stacked = pr.withColumn("_ev", F.lit(False)).withColumn(
-        "_val", F.lit(None).cast(value_type)
-    ).unionByName(ev.withColumn("_ev", F.lit(True)), allowMissingColumns=True)
-    scanned = prefix_extreme(
-        stacked,
-        by,
-        "_t",
-        F.col("_val"),
-        F.col("_ev"),
-        bucket=bucket,
-        extreme=extreme,
-        descending=descending,
-        out=out,
+    stacked = probes.withColumns({"_t": F.col(probe_time), "_probe": F.lit(True)})
+    for i, (events, event_time, value) in enumerate(histories.values()):
+        ev = events.select(*by, F.col(event_time).alias("_t"), value.alias(f"_val{i}"))
+        if keys is not None:
+            ev = ev.join(keys, list(by), "left_semi")
+        stacked = stacked.unionByName(ev.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+    scanned = prefix_extremes(
+        stacked, by, "_t", {out: F.col(f"_val{i}") for i, out in enumerate(histories)},
+        bucket=bucket, extreme=extreme, descending=descending,
     )
-    return scanned.where(~F.col("_ev")).select(*probe_cols, out)
+    return scanned.where("_probe").select(*probes.columns, *histories)
+
+
+def asof_lookup(
+    probes: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    probe_time: str,
+    event_time: str,
+    value: Column,
+    *,
+    out: str = "match",
+    **options,
+) -> DataFrame:
+    """``asof_lookups`` in one history, with its values in ``out``."""
+    return asof_lookups(probes, {out: (events, event_time, value)}, by, probe_time, **options)

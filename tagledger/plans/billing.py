@@ -52,7 +52,7 @@ from tagledger.functions.columns import (
 )
 from tagledger.operators.dedup import top_value_per_key
 from tagledger.operators.sets import replace_period
-from tagledger.operators.temporal import asof_lookup, prefix_extreme, range_bucket
+from tagledger.operators.temporal import asof_lookup, asof_lookups, prefix_extreme, range_bucket
 from tagledger.session import checkpoint_dir
 from tagledger.sinks.periods import replace_periods
 from tagledger.sources.tables import Tables
@@ -395,32 +395,24 @@ def card_at_order(
     t = approved_tokens(tokens, as_of).select(
         F.col("doc_key").alias("document"), "created_ts", "token_id", "bin"
     )
-    by_token = asof_lookup(
-        o, t, ["document"], "_at", "created_ts", F.struct("token_id", "bin"),
-        extreme="max", descending=False, out="_tok", prune_events=prune_events,
-    ).where(F.col("_tok").isNotNull())
-    token_hits = by_token.select("order_no", "_tok").distinct()
     # Stored cards are keyed by the documents of their customers (one per customer, or a few), so
     # the lookup never pairs an order with every customer of a popular document.
     card_events = stored_cards_before(cards, as_of).join(b, "customer_id").select(
         "document", "created_ts", "card_id", "bin"
     )
+    histories = {"_tok": (t, "created_ts", F.struct("token_id", "bin"))}
     if cards_by_order_date:
-        card_hits = asof_lookup(
-            o, card_events, ["document"], "_at", "created_ts", F.struct("card_id", "bin"),
-            extreme="max", descending=False, out="_card", prune_events=prune_events,
-        )
-    else:
+        histories["_card"] = (card_events, "created_ts", F.struct("card_id", "bin"))
+    hits = asof_lookups(
+        o, histories, ["document"], "_at", extreme="max", descending=False, prune_events=prune_events
+    )
+    if not cards_by_order_date:
         best = card_events.groupBy("document").agg(F.max(F.struct("card_id", "bin")).alias("_card"))
-        card_hits = o.join(best, "document", "left")
-    card_best = (
-        card_hits.where(F.col("_card").isNotNull())
-        .groupBy("order_no")
-        .agg(F.max("_card").alias("_card"))
-    )
-    # Both sides hold one row per order, so the fallback is one outer join: the token wins
-    # whenever there is one, even with a NULL BIN.
-    both = token_hits.join(card_best, "order_no", "full_outer")
+        hits = hits.join(best, "document", "left")
+    # An order may come with several documents. The token wins whenever there is one, even with a NULL BIN.
+    both = hits.groupBy("order_no").agg(F.max("_tok").alias("_tok"), F.max("_card").alias("_card")).where(
+        "_tok IS NOT NULL OR _card IS NOT NULL"
+    )
     has_token = F.col("_tok").isNotNull()
     return both.select(
         "order_no",

@@ -9,7 +9,7 @@ from tagledger.operators.chains import resolve_chains
 from tagledger.operators.dedup import earliest_per_key, latest_per_key, top_value_per_key
 from tagledger.operators.sequence import global_sequence
 from tagledger.operators.sets import replace_period, union_with_fallback
-from tagledger.operators.temporal import asof_lookup, month_bucket, prefix_extreme, range_bucket
+from tagledger.operators.temporal import asof_lookup, asof_lookups, month_bucket, prefix_extreme, range_bucket
 
 
 def test_latest_per_key_null_order_wins_and_null_keys_group(spark):
@@ -83,6 +83,22 @@ def test_asof_lookup_matches_brute_force(spark):
         assert {r.pid: r.m for r in got} == _brute_asof(probes, events, descending, extreme)
 
 
+def test_one_scan_answers_for_several_histories(spark):
+    rnd = random.Random(12)
+    ts = lambda: datetime(2024, rnd.randint(1, 6), rnd.randint(1, 28)) if rnd.random() > 0.1 else None
+    key = lambda: rnd.choice(["a", "b", None, "hot", "hot"])
+    probes = [(i, key(), ts()) for i in range(80)]
+    events = {name: [(key(), ts(), rnd.randint(1, 50)) for _ in range(size)] for name, size in (("x", 90), ("y", 40), ("none", 0))}
+    histories = {name: (spark.createDataFrame(rows, "k string, et timestamp_ntz, v int"), "et", F.col("v")) for name, rows in events.items()}
+    pdf = spark.createDataFrame(probes, "pid int, k string, t timestamp_ntz")
+    for prune in (True, False):
+        got = asof_lookups(pdf, histories, ["k"], "t", extreme="max", descending=False, prune_events=prune)
+        assert got.columns == ["pid", "k", "t", *events]
+        got = got.collect()
+        for name, rows in events.items():
+            assert {r.pid: r[name] for r in got} == _brute_asof(probes, rows, False, "max")
+
+
 def test_prefix_extreme_strict_excludes_equal_order(spark):
     rows = [("r", 1, 10, True), ("r", 1, 11, True), ("r", 2, 5, True), ("r", 3, 1, False), (None, 4, 9, True)]
     df = spark.createDataFrame(rows, "k string, seq long, v int, c boolean")
