@@ -180,18 +180,20 @@ def export_order_counter_extract(
     suffix: str = "_order_counters",
     label: str = "Order counters",
     exported_at: datetime | None = None,
+    run_id: str | None = None,
     max_bytes: int = MAX_FILE_BYTES,
 ) -> list[str]:
     """Write the extract, sorted by number, to every destination folder; log the first one.
 
-    The rows are computed once; the log row is appended only after all writes succeeded.
+    The rows are computed once; the log row is appended only after all writes succeeded, and once per
+    ``run_id`` if one is given.
     """
     require_declared(spark, source, ["tag_orders", "shipment_tags", "activations"])
     rows = run_order_counter_extract(spark, source, cfg)
     name = dated_name(cfg.as_of, suffix)
     paths = [f"{d.rstrip('/')}/{name}" for d in destinations]
     export_delimited(rows, paths, ",", max_bytes=max_bytes, order=["row_no"])
-    append_export_log(spark, log_path, paths[0], label, exported_at or datetime.now())
+    append_export_log(spark, log_path, paths[0], label, exported_at or datetime.now(), run_id)
     return paths
 
 

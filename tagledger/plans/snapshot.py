@@ -113,18 +113,19 @@ def export_monthly_tag_snapshot(
     suffix: str = "_tags_active_inactive",
     label: str = "Tag snapshot",
     exported_at: datetime | None = None,
+    run_id: str | None = None,
     max_bytes: int = MAX_FILE_BYTES,
 ) -> str:
     """Write the month's snapshot as ``,``-delimited text named after D, then log the export.
 
     The log row is appended only after the write succeeded; a same-day rerun replaces the export
-    and adds a second log row, as a rerun should be visible.
+    and adds a second log row, as a rerun should be visible, unless it repeats the ``run_id`` of the first.
     """
     require_declared(spark, source, ["tag_snapshots"])
     rows = run_monthly_tag_snapshot(spark, source, cfg)
     dest = f"{folder.rstrip('/')}/{dated_name(cfg.as_of, suffix)}"
     export_delimited(rows, [dest], ",", max_bytes=max_bytes)
-    append_export_log(spark, log_path, dest, label, exported_at or datetime.now())
+    append_export_log(spark, log_path, dest, label, exported_at or datetime.now(), run_id)
     return dest
 
 

@@ -3,12 +3,14 @@
 Writes always run on the executors in parallel. Where rows are of similar length, ``maxRecordsPerFile``
 follows from the widest encoded row, so that no file can exceed the cap. Ordered exports, and rows of
 very different length, are dealt into files by running totals of their bytes: files come close to the cap,
-and their names follow the order of the rows. A same-day rerun writes to the same dated folder in overwrite mode, so it
-replaces the earlier export instead of adding to it.
+and their names follow the order of the rows. An export appears at its destination once it is complete. A
+same-day rerun has the same dated name, so it replaces the earlier export instead of adding to it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagledger.session import checkpoint_dir
+from tagledger.sinks.publish import append_once, publish
 
 MAX_FILE_BYTES = 80 * 1024 * 1024
 
@@ -129,7 +132,7 @@ def _dealt_into_files(df: DataFrame, order: list[str], size: Column, total: int,
 
 def _writer(df: DataFrame, sep: str, records: int, *, quoted: bool):
     w = (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("sep", sep)
         .option("maxRecordsPerFile", records)
@@ -161,8 +164,7 @@ def _export(
             rows = _dealt_into_files(cached, order or [], _row_bytes(cached, sep, quoted=quoted), stats.total_bytes, room)
         else:
             records = max(1, room // max(1, stats.widest_row_bytes))
-        for dest in destinations:
-            _writer(rows, sep, records, quoted=quoted).csv(dest)
+        publish(df.sparkSession, destinations, _writer(rows, sep, records, quoted=quoted).csv)
         return stats
     finally:
         cached.unpersist()
@@ -193,8 +195,12 @@ def export_csv(
 
 
 def append_export_log(
-    spark: SparkSession, log_path: str, path: str, label: str, exported_at: datetime
+    spark: SparkSession, log_path: str, path: str, label: str, exported_at: datetime, run_id: str | None = None
 ) -> None:
-    """Append one (path, label, time) row to the export log."""
+    """Append one (path, label, time) row to the export log.
+
+    A run that is repeated after a failure gives the same ``run_id`` again, and is logged once.
+    """
     row = spark.createDataFrame([(path, label, exported_at)], LOG_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(log_path)
+    name = uuid.uuid4().hex if run_id is None else hashlib.sha256(f"{run_id}\n{label}".encode()).hexdigest()
+    append_once(row, log_path, f"export-{name}")

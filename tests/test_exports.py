@@ -15,6 +15,7 @@ from tagledger.sinks.exports import (
     export_delimited,
 )
 from tagledger.sinks.periods import replace_periods
+from tagledger.sinks.publish import publish
 
 
 def _files(folder):
@@ -122,6 +123,33 @@ def test_export_log_appends(spark, scratch):
     assert sorted(r.path for r in spark.read.parquet(f"{scratch}/log").collect()) == ["p1", "p2"]
 
 
+def test_a_repeated_run_is_logged_once(spark, scratch):
+    for run, hour in (("2024-07-01", 6), ("2024-07-01", 7), ("2024-07-02", 6)):
+        append_export_log(spark, f"{scratch}/log", "p", "label", datetime(2024, 7, 1, hour), run)
+    append_export_log(spark, f"{scratch}/log", "p", "other", datetime(2024, 7, 1, 8), "2024-07-01")
+    assert sorted((r.label, r.exported_at.hour) for r in spark.read.parquet(f"{scratch}/log").collect()) == [
+        ("label", 6), ("label", 6), ("other", 8)]
+
+
+def test_an_export_appears_only_when_complete(spark, scratch):
+    first, broken = (spark.range(3).selectExpr("id", f"{v} AS v") for v in ("'old'", "'new'"))
+    export_csv(first, f"{scratch}/out")
+    before = _lines(f"{scratch}/out")
+
+    def fails_at_the_second(path):
+        if not path.endswith("/out"):
+            raise OSError("no space left")
+        broken.write.csv(path)
+
+    with pytest.raises(OSError):
+        publish(spark, [f"{scratch}/out", f"{scratch}/copy"], fails_at_the_second)
+    assert _lines(f"{scratch}/out") == before and not os.path.exists(f"{scratch}/copy")
+    export_csv(broken, f"{scratch}/out")
+    assert {line for f in _lines(f"{scratch}/out") for line in f[1:]} == {f'"{i}";"new"' for i in range(3)}
+    kept = glob.glob(f"{scratch}/_replaced/*/out")
+    assert [_lines(k) for k in kept] == [before]
+
+
 def test_serial_export_is_one_ordered_sequence(spark, scratch):
     df = spark.createDataFrame([(i, f"v{i}") for i in range(300, 0, -1)], "k int, v string").repartition(4)
     export_delimited(df, [f"{scratch}/serial"], ",", max_bytes=1000, order=["k"])
