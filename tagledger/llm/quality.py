@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from operator import mul
 
 import numpy as np
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tagledger.llm.common import cut, packed, small_side, word_bytes
 
 TRAINING_ROWS = 8000  # labelled documents the classifier is fitted on at most
+TRAINING_PARTS = 32  # tasks that reduce these documents to numbers
 WORDS = 1000  # words with a weight of their own, for each question
+LONGEST_WORD = 64  # bytes of such a word at most
 KINDS = ("junk", "toxic")
 MOST = 0.25  # chance of being junk or toxic from which a document is dropped
 _UPPER = bytes(range(65, 91))
@@ -50,45 +52,29 @@ def style(text: str | None, own: list[bytes], distinct: int) -> list[float]:
 class Classifier:
     """For each of ``KINDS``: weights of the style traits and of telling words, and a constant."""
 
-    def __init__(self, texts: Iterable[str | None], answers: np.ndarray):
-        """``answers`` has a column of 0 and 1 for each of ``KINDS``."""
-        # Texts are reduced to numbers one by one, so that the words of only one are held at a time.
-        numbers: dict[bytes, int] = {}
-        traits, held = [], []
-        for text in texts:
-            own = word_bytes(text)
-            distinct = set(own)
-            traits.append(style(text, own, len(distinct)))
-            held.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in distinct), np.int32, len(distinct)))
-        known = list(numbers)
-        del numbers
-        rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
-        words = np.concatenate([*held, np.zeros(0, np.int32)])
-        look = np.array(traits, np.float32).reshape(len(held), len(style("", [], 0)))
-        self.heads, self.words = [], frozenset[bytes]()
-        for answer in answers.T.astype(np.float32):
-            telling = self._telling(words, answer[rows], answer, known)
-            column = np.full(len(known), -1)
-            column[telling] = np.arange(len(telling)) + look.shape[1]
-            x = np.zeros((len(held), look.shape[1] + len(telling) + 1), np.float32)
+    def __init__(self, look: np.ndarray, places: list[np.ndarray], answers: np.ndarray, telling: list[list[str]]):
+        """Fit on documents given by their traits ``look`` and by ``places``, the telling words they hold.
+
+        ``answers`` has a column of 0 and 1 for each of ``KINDS``, and ``telling`` a list of words. Places
+        count through the sorted words of all lists.
+        """
+        union = sorted(set().union(*telling))
+        rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        held = np.concatenate([*places, np.zeros(0, np.int16)])
+        self.heads, self.words = [], frozenset(w.encode() for w in union)
+        for answer, own in zip(answers.T.astype(np.float32), telling, strict=True):
+            known = set(own)
+            column = np.full(len(union), -1)
+            used = [i for i, word in enumerate(union) if word in known]
+            column[used] = np.arange(len(used)) + look.shape[1]
+            x = np.zeros((len(look), look.shape[1] + len(used) + 1), np.float32)
             x[:, :look.shape[1]], x[:, -1] = look, 1
-            used = column[words] >= 0
-            x[rows[used], column[words[used]]] = 1
+            inside = column[held] >= 0
+            x[rows[inside], column[held[inside]]] = 1
             weights = _fit(x, answer)
-            of_word = dict(zip([known[i] for i in telling], weights[look.shape[1]:-1].tolist(), strict=True))
-            self.words |= of_word.keys()
+            of_word = dict(zip([union[i].encode() for i in used], weights[look.shape[1]:-1].tolist(), strict=True))
             self.heads.append((weights[:look.shape[1]].tolist(), of_word, float(weights[-1])))
 
-    @staticmethod
-    def _telling(words: np.ndarray, answers: np.ndarray, answer: np.ndarray, known: list[bytes]) -> list[int]:
-        """The numbers of the words whose presence says most about the answer."""
-        yes = np.bincount(words, answers, len(known))
-        both = np.bincount(words, minlength=len(known))
-        odds = np.log((yes + 0.5) / (answer.sum() + 1)) - np.log((both - yes + 0.5) / (len(answer) - answer.sum() + 1))
-        gain = np.where(both >= 5, np.abs(odds) * np.sqrt(both), 0)
-        best = np.argsort(-gain, kind="stable")[:4 * WORDS].tolist()
-        return sorted((i for i in best if gain[i] > 0), key=lambda i: (-round(gain[i], 6), known[i]))[:WORDS]
-
     def scores(self, text: str | None) -> list[float]:
         """The log-odds of each of ``KINDS``."""
         own = word_bytes(text)
@@ -112,21 +98,58 @@ def _fit(x: np.ndarray, answer: np.ndarray, rounds: int = 200, ridge: float = 1e
     return weights
 
 
+def telling_words(held: DataFrame, kind: str) -> list[str]:
+    """The up to ``WORDS`` words whose presence says most about ``kind``.
+
+    ``held`` has the distinct ``words`` of each document and its answers, 0 or 1.
+    """
+    total = held.agg(F.count("*").alias("all"), F.coalesce(F.sum(kind), F.lit(0)).alias("yes")).first()
+    both, yes = F.col("both"), F.col("yes")
+    odds = F.log((yes + 0.5) / (total["yes"] + 1)) - F.log((both - yes + 0.5) / (total["all"] - total["yes"] + 1))
+    counts = held.select(F.explode("words").alias("word"), kind).groupBy("word").agg(
+        F.count("*").alias("both"), F.sum(kind).alias("yes")).where("both >= 5")
+    gains = counts.select("word", F.round(F.abs(odds) * F.sqrt("both"), 6).alias("gain")).where("gain > 0")
+    return [r["word"] for r in gains.orderBy(F.desc("gain"), "word").limit(WORDS).collect()]
+
+
 def fit_classifier(
     documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS
 ) -> Classifier:
     """Fit on up to ``rows`` labelled documents, picked by a hash of their id.
 
-    ``labels`` has doc_id, quality (0: junk) and toxic (1: toxic); rows without either are left out.
-    Without labels every document is taken for clean.
+    ``labels`` has doc_id, quality (0: junk) and toxic (1: toxic); rows without either are left out. Of rows
+    that repeat an id, one is used. Without labels every document is taken for clean. Texts are reduced to
+    numbers where they are: the driver gets the traits of each document and the places of its telling
+    words, at most some kilobytes however long the text.
     """
     known = labels.where("quality IS NOT NULL AND toxic IS NOT NULL").select(
         F.col("doc_id").alias("of"), (F.col("quality") == 0).cast("int").alias("junk"), F.col("toxic").cast("int").alias("toxic"))
     picked = small_side(known.orderBy(F.xxhash64("of"), "of").limit(rows), F.lit(24))
-    found = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        picked, F.col("id") == F.col("of")).select("text", *KINDS).limit(rows).collect()
-    found.sort(key=lambda r: (r["text"] or "", r["junk"], r["toxic"]))
-    return Classifier((r["text"] for r in found), np.array([[r[k] for k in KINDS] for r in found]).reshape(-1, len(KINDS)))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        picked, F.col("id") == F.col("of")).groupBy("id").agg(F.min(F.struct("text", *KINDS)).alias("own"))
+
+    def reduce(column: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in column:
+            own = word_bytes(text)
+            distinct = set(own)
+            out.append((style(text, own, len(distinct)), [w.decode() for w in distinct if len(w) <= LONGEST_WORD]))
+        return pd.DataFrame(out, columns=["traits", "words"])
+
+    reduced = F.pandas_udf(reduce, "traits array<float>, words array<string>")
+    held = cut(texts.repartition(TRAINING_PARTS, "id").select("id", "own.*").select("id", *KINDS, reduced("text").alias("of")).select(
+        "id", *KINDS, "of.*"))
+    telling = [telling_words(held, kind) for kind in KINDS]
+    numbers = {word: i for i, word in enumerate(sorted(set().union(*telling)))}
+
+    def place(column: pd.Series) -> pd.Series:
+        return column.map(lambda own: np.array(sorted(numbers[w] for w in own if w in numbers), np.int16).tobytes())
+
+    found = held.select("id", "traits", *KINDS, F.pandas_udf(place, "binary")("words").alias("places")).collect()
+    found.sort(key=lambda r: r["id"])
+    look = np.array([r["traits"] for r in found], np.float32).reshape(len(found), len(style("", [], 0)))
+    answers = np.array([[r[k] for k in KINDS] for r in found]).reshape(-1, len(KINDS))
+    return Classifier(look, [np.frombuffer(r["places"], np.int16) for r in found], answers, telling)
 
 
 def _chance(log_odds: Column) -> Column:
