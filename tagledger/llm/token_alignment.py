@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagledger.llm.common import cut, packed
+from tagledger.llm.common import cut, packed, pieces
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 19  # of texts aligned at a time
@@ -189,11 +189,12 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     known = aligned.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("link", "count", "best")))
 
     @F.pandas_udf("n_best bigint, count_sum bigint")
-    def weigh(links: pd.Series) -> pd.DataFrame:
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         link, count, best = known.value
-        stops = np.cumsum([0, *map(len, links)])
-        at = np.searchsorted(link, np.concatenate([np.zeros(0, np.int64), *links]))
-        sums = [np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[stops] for of in (best, count)]
-        return pd.DataFrame({"n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1])})
+        for links in pieces(batches):
+            stops = np.cumsum([0, *map(len, links)])
+            at = np.searchsorted(link, np.concatenate([np.zeros(0, np.int64), *links]))
+            sums = [np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[stops] for of in (best, count)]
+            yield pd.DataFrame({"n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1])})
 
     return aligned.withColumn("weights", weigh("links")).select("*", "weights.*").drop("weights")
