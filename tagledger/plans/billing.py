@@ -27,10 +27,11 @@ compares all pairs of rows of a key; top-1 choices are aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import wraps
+from functools import reduce, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,11 +46,13 @@ from tagledger.functions.columns import (
     lit_ts,
     matches,
     midnight,
+    month_start,
     normalize_document,
     not_matches,
     null_when,
     strip_leading_zeros,
 )
+from tagledger.operators.components import connected_components
 from tagledger.operators.dedup import top_value_per_key
 from tagledger.operators.sets import replace_period
 from tagledger.operators.temporal import asof_lookup, asof_lookups, prefix_extreme, range_bucket
@@ -108,6 +111,10 @@ HISTORY_COLUMNS = ["ref_year", "ref_month", "order_no", "order_date", "root_id",
 REASON_OK = "ok"
 REASON_REPEAT = "repeat_free"
 
+# First day of the month an order belongs to. Stages that bill several months at once carry it as a
+# key, and each row sees only what was known by the end of that month.
+MONTH = "billed_month"
+
 # Sequence numbers are sliced into ranges of this width for the two-level look-back scan.
 ORDER_NO_BUCKET = 1 << 16
 
@@ -196,13 +203,15 @@ def enrich_orders(orders: DataFrame, shipments: DataFrame, as_of: date, cfg: Bil
 
 
 def root_origins(
-    acts: DataFrame, orders: DataFrame, promos: DataFrame, cfg: BillingConfig
+    acts: DataFrame, orders: DataFrame, promos: DataFrame, cfg: BillingConfig, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per root activation: floored activation date and origin campaign (order, else promotion)."""
+    """Per root activation: floored activation date and origin campaign (order, else promotion).
+
+    ``by`` names columns of activations and orders that must agree as well."""
     roots = acts.where(F.col("parent_id").isNull()).withColumn("_nfc", F.upper("nfc"))
     # Only distinct (code, campaign) pairs matter for the labels, so both sides are reduced first:
     # a popular tag code then joins a handful of campaigns, not every order and promotion row.
-    o = orders.select(F.upper("nfc").alias("_nfc"), F.col("campaign").alias("_order_campaign"))
+    o = orders.select(*by, F.upper("nfc").alias("_nfc"), F.col("campaign").alias("_order_campaign"))
     o = o.where(F.col("_nfc").isNotNull()).distinct()
     p = (
         promos.where(matches("campaign", cfg.promo_campaign_ilike, ignore_case=True))
@@ -210,9 +219,10 @@ def root_origins(
         .distinct()
     )
     return (
-        roots.join(o, "_nfc", "left")
+        roots.join(o, [*by, "_nfc"], "left")
         .join(p, "_nfc", "left")
         .select(
+            *by,
             "root_id",
             clamp_floor(day_of("activated_ts"), lit_date(cfg.activation_floor)).alias(
                 "activation_date"
@@ -248,12 +258,14 @@ def attribute_origin(
     promos: DataFrame,
     cfg: BillingConfig,
     only: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Every subscription with its root's origin and floored activation date; a root matching several campaigns can
     carry both labels.
 
     ``only`` (a one-column frame of subscription ids) restricts the work to those subscriptions
-    and the roots of their chains; their labels are the same as in the full table.
+    and the roots of their chains; their labels are the same as in the full table. ``by`` is that of
+    ``root_origins``.
     """
     labelled, root_rows = acts, acts
     if only is not None:
@@ -265,14 +277,15 @@ def attribute_origin(
         codes = root_rows.where(F.col("parent_id").isNull()).select(F.upper("nfc").alias("_code")).where("_code IS NOT NULL").distinct()
         orders = orders.join(codes, F.upper("nfc") == F.col("_code"), "left_semi")
         promos = promos.join(codes, F.upper("nfc") == F.col("_code"), "left_semi")
-    origins = root_origins(root_rows, orders, promos, cfg).where(F.col("root_id").isNotNull())
+    origins = root_origins(root_rows, orders, promos, cfg, by).where(F.col("root_id").isNotNull())
     label = F.when(
         matches("campaign", cfg.origin_campaign_ilike, ignore_case=True), cfg.origin_campaign_label
     ).otherwise(cfg.origin_fallback_label)
-    o = origins.select("root_id", label.alias("origin"), "activation_date")
+    o = origins.select(*by, "root_id", label.alias("origin"), "activation_date")
     return (
-        labelled.join(o, "root_id", "left")
+        labelled.join(o, [*by, "root_id"], "left")
         .select(
+            *by,
             "subscription_id",
             "root_id",
             "customer_id",
@@ -288,21 +301,23 @@ def attribute_origin(
 
 
 def activation_after(
-    probes: DataFrame, acts: DataFrame, nfc: str, day: str, *, prune_events: bool = True
+    probes: DataFrame, acts: DataFrame, nfc: str, day: str, *, month: str | None = None, prune_events: bool = True
 ) -> DataFrame:
     """For each probe, the lowest-id activation of its tag code (ignoring case) at or after 00:00
     of ``day``: adds ``new_real`` (that subscription) and ``replaced_real`` (its parent).
 
     ``prune_events`` first narrows the activations to the probes' tag codes, which pays off when
-    the probes are few (one month's orders) and not when they cover the whole table."""
+    the probes are few (one month's orders) and not when they cover the whole table. ``month`` names a
+    column with the month of ``day``; activations of later months then do not count."""
     keyed = probes.withColumn("_nfc_key", F.upper(nfc)).withColumn("_at", midnight(day))
     events = acts.select(
+        *([month_start("activated_ts").alias(month)] if month else []),
         F.upper("nfc").alias("_nfc_key"), "activated_ts", "subscription_id", "parent_id"
     )
     found = asof_lookup(
         keyed,
         events,
-        ["_nfc_key"],
+        ["_nfc_key", *([month] if month else [])],
         "_at",
         "activated_ts",
         F.struct("subscription_id", "parent_id"),
@@ -318,9 +333,9 @@ def activation_after(
     )
 
 
-def candidate_orders(orders: DataFrame, as_of: date, cfg: BillingConfig) -> DataFrame:
-    """This month's replacement orders from accepted origins and channels."""
-    start = month_start_of(last_day(as_of))
+def candidate_orders(orders: DataFrame, as_of: date, cfg: BillingConfig, start: date | None = None) -> DataFrame:
+    """This month's replacement orders, or those since ``start``, from accepted origins and channels."""
+    start = start or month_start_of(last_day(as_of))
     return orders.where(
         matches("campaign", cfg.candidate_campaign_ilike, ignore_case=True)
         & not_matches("channel", cfg.excluded_channel_ilike, ignore_case=True)
@@ -338,25 +353,26 @@ def replacement_candidates(
     return activation_after(candidate_orders(orders, as_of, cfg), acts, "nfc", "order_date").distinct()
 
 
-def one_tag_per_order(candidates: DataFrame, prefer_activated: bool = False) -> DataFrame:
-    """Keep, per order, only the rows of one tag code.
+def one_tag_per_order(candidates: DataFrame, prefer_activated: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Keep, per order (and ``by``), only the rows of one tag code.
 
     The report's rule takes the code whose actually-replaced id is highest, where a missing id
     ranks first, so an unactivated tag wins. ``prefer_activated`` ranks activated tags first.
     NULL codes compare through the sentinel '0', as the report does.
     """
     code = F.coalesce(F.upper("nfc"), F.lit("0"))
+    keys = [*by, "order_no"]
     if prefer_activated:
         order = F.struct(F.col("new_real").isNotNull(), F.coalesce("replaced_real", F.lit(-1)))
-        top = top_value_per_key(candidates, ["order_no"], order, "nfc", nulls_first=False)
+        top = top_value_per_key(candidates, keys, order, "nfc", nulls_first=False)
     else:
         top = top_value_per_key(
-            candidates, ["order_no"], F.col("replaced_real"), "nfc", nulls_first=True
+            candidates, keys, F.col("replaced_real"), "nfc", nulls_first=True
         )
-    top = top.select("order_no", F.coalesce(F.upper("top_value"), F.lit("0")).alias("_code"))
+    top = top.select(*keys, F.coalesce(F.upper("top_value"), F.lit("0")).alias("_code"))
     return (
         candidates.withColumn("_code", code)
-        .join(top, ["order_no", "_code"])
+        .join(top, [*keys, "_code"])
         .drop("_code")
         .distinct()
     )
@@ -374,47 +390,60 @@ def card_at_order(
     *,
     cards_by_order_date: bool = True,
     prune_events: bool = True,
+    month: str | None = None,
 ) -> DataFrame:
     """Per order: BIN of the highest approved token on file at the order date, source 'token';
     else of the highest stored card of the order's customers, source 'card'.
 
     ``orders`` holds order_no, document (zero-stripped) and order_date; orders whose document has
     no customer drop. A token whose BIN is NULL still wins over a stored card.
+
+    ``month`` names a column of ``orders`` with the month of the order date, for orders of several months.
+    ``bridge`` then has it too, as the month since which a customer has a document, and an order sees what
+    was known by the end of its own month: what became known during a month counts from its first day.
     """
+    by = [month] if month else []
     o = (
-        orders.select("order_no", "document", "order_date")
+        orders.select(*by, "order_no", "document", "order_date")
         .where(F.col("document").isNotNull())
         .distinct()
     )
     b = bridge.where(F.col("document").isNotNull())
     if prune_events:
         b = b.join(o.select("document").distinct(), "document", "left_semi")
-    o = o.join(b.select("document").distinct(), "document", "left_semi").withColumn(
-        "_at", midnight("order_date")
-    )
+    if month:
+        held = b.groupBy("document").agg(F.min(month).alias("_since"))
+        o = o.join(held, "document").where(F.col("_since") <= F.col(month)).drop("_since")
+    else:
+        o = o.join(b.select("document").distinct(), "document", "left_semi")
+    o = o.withColumn("_at", midnight("order_date"))
     t = approved_tokens(tokens, as_of).select(
         F.col("doc_key").alias("document"), "created_ts", "token_id", "bin"
     )
     # Stored cards are keyed by the documents of their customers (one per customer, or a few), so
     # the lookup never pairs an order with every customer of a popular document.
+    on_file = F.col("created_ts")
+    if month:
+        on_file = F.greatest(on_file if cards_by_order_date else midnight(month_start(on_file)), midnight(month))
     card_events = stored_cards_before(cards, as_of).join(b, "customer_id").select(
-        "document", "created_ts", "card_id", "bin"
+        "document", on_file.alias("created_ts"), "card_id", "bin"
     )
     histories = {"_tok": (t, "created_ts", F.struct("token_id", "bin"))}
-    if cards_by_order_date:
+    if cards_by_order_date or month:
         histories["_card"] = (card_events, "created_ts", F.struct("card_id", "bin"))
     hits = asof_lookups(
         o, histories, ["document"], "_at", extreme="max", descending=False, prune_events=prune_events
     )
-    if not cards_by_order_date:
+    if "_card" not in histories:
         best = card_events.groupBy("document").agg(F.max(F.struct("card_id", "bin")).alias("_card"))
         hits = hits.join(best, "document", "left")
     # An order may come with several documents. The token wins whenever there is one, even with a NULL BIN.
-    both = hits.groupBy("order_no").agg(F.max("_tok").alias("_tok"), F.max("_card").alias("_card")).where(
+    both = hits.groupBy(*by, "order_no").agg(F.max("_tok").alias("_tok"), F.max("_card").alias("_card")).where(
         "_tok IS NOT NULL OR _card IS NOT NULL"
     )
     has_token = F.col("_tok").isNotNull()
     return both.select(
+        *by,
         "order_no",
         F.when(has_token, F.col("_tok.bin")).otherwise(F.col("_card.bin")).alias("bin"),
         F.when(has_token, F.lit("token")).otherwise(F.lit("card")).alias("source"),
@@ -441,16 +470,18 @@ def classify_eligibility(
     cards: DataFrame,
     bins: DataFrame,
     cfg: BillingConfig,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Adds origin and root (through the declared replaced id), activation date, BIN, offer
-    status, the 0/1 billable flag and the first failing reason."""
-    oa = origins.select(F.col("subscription_id").alias("replaced_id"), "origin", "root_id").distinct()
-    wanted = picked.select(F.col("new_real").alias("subscription_id")).where(
+    status, the 0/1 billable flag and the first failing reason. All tables but ``bins`` agree in ``by``."""
+    oa = origins.select(*by, F.col("subscription_id").alias("replaced_id"), "origin", "root_id").distinct()
+    wanted = picked.select(*by, F.col("new_real").alias("subscription_id")).where(
         F.col("subscription_id").isNotNull()
     )
     new_act = (
-        acts.join(wanted.distinct(), "subscription_id", "left_semi")
+        acts.join(wanted.distinct(), [*by, "subscription_id"], "left_semi")
         .select(
+            *by,
             F.col("subscription_id").alias("new_real"),
             day_of("activated_ts").alias("activation_date"),
         )
@@ -462,9 +493,9 @@ def classify_eligibility(
     invalid = F.col("bin_on_offer").isNull()
     paid = F.col("is_free") == 0
     joined = (
-        picked.join(oa, "replaced_id", "left")
-        .join(new_act, "new_real", "left")
-        .join(cards.select("order_no", "bin"), "order_no", "left")
+        picked.join(oa, [*by, "replaced_id"], "left")
+        .join(new_act, [*by, "new_real"], "left")
+        .join(cards.select(*by, "order_no", "bin"), [*by, "order_no"], "left")
         .join(on_offer, "bin", "left")
     )
     return joined.select(
@@ -563,34 +594,40 @@ def price_replacements(classified: DataFrame, verdicts: DataFrame) -> DataFrame:
     return classified.join(v, "order_no")
 
 
+def named_activations(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct ids of the subscriptions that ``orders`` declare replaced or have activated."""
+    return orders.select(*by, F.explode(F.array("replaced_id", "new_real")).alias("subscription_id")).where(
+        F.col("subscription_id").isNotNull()).distinct()
+
+
 def replacement_report(
-    priced: DataFrame, acts: DataFrame, as_of: date, run_ts: datetime | None = None
+    priced: DataFrame, acts: DataFrame, as_of: date, run_ts: datetime | None = None, month: str | None = None
 ) -> DataFrame:
-    """Final rows: old tag (declared replaced id), new tag and its activation, period, run time."""
-    d = last_day(as_of)
+    """Final rows: old tag (declared replaced id), new tag and its activation, period, run time.
+
+    With ``month``, a column of both tables, each row belongs to the run that bills its own month."""
+    by = [month] if month else []
+    period = F.col(month) if month else lit_date(last_day(as_of))
     # Wall-clock text cast to a timestamp without zone, so no time zone can shift the stamp.
-    stamp = (
-        F.lit(run_ts.isoformat(sep=" ")).cast(T.TimestampNTZType()) if run_ts else lit_ts(as_of)
-    )
+    stamp = F.lit(run_ts.isoformat(sep=" ")).cast(T.TimestampNTZType()) if run_ts else (
+        midnight(F.add_months(period, 1)) if month else lit_ts(as_of))
     # Only the activations the month's rows point at are looked up; the id set is small, so the
     # semi-joins broadcast it instead of shuffling the activation table.
-    ids = priced.select(F.col("replaced_id").alias("subscription_id")).unionByName(
-        priced.select(F.col("new_real").alias("subscription_id"))
-    ).where(F.col("subscription_id").isNotNull()).distinct()
-    acts = acts.join(ids, "subscription_id", "left_semi")
-    old = acts.select(F.col("subscription_id").alias("replaced_id"), F.col("tag_id").alias("old_tag_id"))
+    acts = acts.join(named_activations(priced, by), [*by, "subscription_id"], "left_semi")
+    old = acts.select(*by, F.col("subscription_id").alias("replaced_id"), F.col("tag_id").alias("old_tag_id"))
     new = acts.select(
+        *by,
         F.col("subscription_id").alias("new_real"),
         F.col("tag_id").alias("new_tag_id"),
         day_of("activated_ts").alias("_new_activation"),
     )
     return (
         priced.drop("activation_date")
-        .join(old, "replaced_id", "left")
-        .join(new, "new_real", "left")
+        .join(old, [*by, "replaced_id"], "left")
+        .join(new, [*by, "new_real"], "left")
         .select(
-            F.lit(d.year).alias("ref_year"),
-            F.lit(d.month).alias("ref_month"),
+            F.year(period).alias("ref_year"),
+            F.month(period).alias("ref_month"),
             "bin",
             "old_tag_id",
             "order_date",
@@ -761,27 +798,87 @@ def run_months(first: date, last: date) -> list[date]:
     return out
 
 
+def classified_months(t: Tables, first: date, as_of: date, cfg: BillingConfig) -> tuple[DataFrame, DataFrame]:
+    """The classified replacement orders of all months from ``first`` up to ``as_of``, and the activations they name.
+
+    Each row has its ``MONTH``, and is what a run for that month alone gives: every lookup leaves out what
+    happened after that month. All months share one pass over the tables.
+    """
+    by, month = [MONTH], F.col(MONTH)
+    acts = individual_activations(t.activations, as_of).withColumn("_since", month_start("activated_ts"))
+    orders = enrich_orders(t.tag_orders, t.shipment_tags, as_of, cfg)
+    wanted = candidate_orders(orders, as_of, cfg, first).withColumn(MONTH, month_start("order_date")).checkpoint(eager=True)
+    found = activation_after(wanted, acts, "nfc", "order_date", month=MONTH).distinct()
+    picked = one_tag_per_order(found, cfg.prefer_activated, by).checkpoint(eager=True)
+
+    named = acts.join(named_activations(picked, by), "subscription_id").where(F.col("_since") <= month).checkpoint(eager=True)
+    roots = named.select(MONTH, "root_id").where("root_id IS NOT NULL").distinct()
+    roots = acts.where("parent_id IS NULL").join(roots, "root_id").where(F.col("_since") <= month).checkpoint(eager=True)
+    codes = roots.select(MONTH, F.upper("nfc").alias("nfc")).where("nfc IS NOT NULL").distinct()
+    campaigns = orders.groupBy(F.upper("nfc").alias("nfc"), "campaign").agg(F.min(month_start("order_date")).alias("_since"))
+    campaigns = codes.join(campaigns, "nfc").where(F.col("_since") <= month)
+    # A root may be named itself; repeated rows change no label.
+    origins = attribute_origin(named.unionByName(roots), campaigns, t.promo_tags, cfg, by=by).drop("activation_date").distinct()
+
+    bridge = acts.groupBy("customer_id", "document").agg(F.min("_since").alias(MONTH))
+    cards = card_at_order(picked, bridge, t.card_tokens, t.stored_cards, as_of, cards_by_order_date=cfg.cards_by_order_date, month=MONTH)
+    classified = classify_eligibility(picked, origins, named, cards, offer_bins(t.bin_offers, cfg), cfg, by)
+    return classified.checkpoint(eager=True), named
+
+
+def billing_rounds(classified: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which months can be settled together: (order_no, contracts) and (contracts, MONTH, round).
+
+    Verdicts only meet within a contract, or where one order number stands in several contracts. ``contracts``
+    names such a set, by its smallest root, or by the order if that has no root. Its months are numbered
+    from 1 in their order; months with the same number in different sets have no bearing on each other.
+    """
+    pairs = classified.select("order_no", "root_id").union(saved.select("order_no", "root_id")).distinct().checkpoint(eager=True)
+    orders = pairs.groupBy("order_no").agg(F.min("root_id").alias("node"))
+    across = pairs.join(orders, "order_no").where("root_id != node").select(F.col("node").alias("left"), F.col("root_id").alias("right"))
+    joined = connected_components(across, "left", "right").withColumnRenamed("root", "component")
+    orders = orders.join(joined, "node", "left").select("order_no", F.struct(
+        F.coalesce("component", "node").alias("root"), F.when(F.col("node").isNull(), F.col("order_no")).alias("order")).alias("contracts"))
+    orders = orders.checkpoint(eager=True)
+    months = classified.select("order_no", MONTH).join(orders, "order_no").select("contracts", MONTH).distinct()
+    number = F.row_number().over(Window.partitionBy("contracts").orderBy(MONTH))
+    return orders, months.withColumn("round", number).checkpoint(eager=True)
+
+
 def replacement_billing_backfill(
     t: Tables, first_month: date, last_month: date, cfg: BillingConfig = BillingConfig()
 ) -> DataFrame:
     """Bill each month in order; each run reads the history the previous run saved.
 
-    The history is checkpointed after every month (in the session's shared checkpoint folder), so
-    the lineage stays one month long and a lost executor recomputes one month at most.
+    Only the 12-month rule depends on earlier runs, and only on those of the same contract. So the orders of all
+    months are classified together, and their verdicts are settled in rounds: first every contract's first
+    month with replacements, then its second, and so on. Each round is checkpointed (in the session's shared
+    checkpoint folder).
     """
     checkpoint_dir(t.spark)
-    history = t.replacement_log.select(*HISTORY_COLUMNS)
-    reports = []
-    for as_of in run_months(first_month, last_month):
-        run = BillingRun(t, BillingConfig(**{**cfg.__dict__, "as_of": as_of}), history=history)
-        report = run.report().checkpoint(eager=True)
-        fresh = report.select(*HISTORY_COLUMNS).distinct()
-        history = replace_period(history, fresh, period_match(as_of)).checkpoint(eager=True)
-        reports.append(report)
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    first, as_of = month_start_of(first_month), run_months(first_month, last_month)[-1]
+    classified, named = classified_months(t, first, as_of, cfg)
+    saved = t.replacement_log.select(*HISTORY_COLUMNS)
+    orders, months = billing_rounds(classified, saved)
+    classified = classified.join(orders, "order_no").join(months, ["contracts", MONTH]).checkpoint(eager=True)
+    # Of the saved verdicts, a run no longer sees those of its own month and of the months billed anew before it.
+    history = saved.join(orders, "order_no").join(months.select("contracts").distinct(), "contracts", "left_semi").checkpoint(eager=True)
+    number = lambda year, month: year * 12 + month
+    period = number(F.col("ref_year"), F.col("ref_month"))
+    renewed = F.col("ref_month").between(1, 12) & (period >= number(first.year, first.month)) & (
+        period <= number(F.year(MONTH), F.month(MONTH)))
+    columns = ["order_no", "order_date", "reason", "root_id"]
+    settled = []
+    for i in range(1, (months.agg(F.max("round")).first()[0] or 0) + 1):
+        current = classified.where(F.col("round") == i)
+        past = history.join(months.where(F.col("round") == i), "contracts").where(~F.coalesce(renewed, F.lit(False)))
+        timeline = reduce(DataFrame.union, [
+            current.select(*columns), past.select(*columns),
+            *[s.select("order_no", "order_date", "final_reason", "root_id") for s in settled]])
+        verdicts = limit_free_replacements(own_history(timeline, current), cfg.free_months, cfg.fee)
+        settled.append(price_replacements(current, verdicts).distinct().checkpoint(eager=True))
+    nothing = classified.limit(0).select("*", F.lit(0).alias("sponsor_amount"), F.lit("").alias("final_reason"))
+    return replacement_report(reduce(DataFrame.unionByName, settled, nothing), named, as_of, month=MONTH).select(*REPORT_COLUMNS)
 
 
 # Entry points --------------------------------------------------------------------------------

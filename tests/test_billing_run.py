@@ -46,10 +46,8 @@ def _tables():
     return tables
 
 
-@pytest.fixture(scope="module")
-def source(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("billing"))
-    for name, rows in _tables().items():
+def _write(spark, folder, tables):
+    for name, rows in tables.items():
         names = DECLARED[name].fieldNames()
         money = {f.name for f in DECLARED[name].fields if f.dataType.typeName() == "decimal"}
         text = [[str(r[c]) if c in money and c in r else r.get(c) for c in names] for r in rows]
@@ -58,6 +56,12 @@ def source(spark, tmp_path_factory):
         for c in money:
             table = table.withColumn(c, table[c].cast(DECLARED[name][c].dataType))
         table.write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("billing"))
+    _write(spark, folder, _tables())
     return folder
 
 
@@ -109,6 +113,32 @@ def test_backfill_starts_with_the_oldest_order(spark, source, monkeypatch):
     assert {r[:-1] for r in got} == {r[:-1] for r in _expected_report()}
 
 
+def test_backfill_reads_earlier_verdicts_in_a_fixed_number_of_steps(spark, scratch):
+    """The second order is a repeat, so it does not block the third; nor does a saved verdict that the backfill renewed."""
+    tables = _tables()
+    order = next(o for o in tables["tag_orders"] if o["order_no"] == 101)
+    dates = {210: datetime(2022, 6, 5), 220: datetime(2023, 5, 20), 230: datetime(2024, 5, 12), 240: datetime(2024, 5, 13)}
+    tables["tag_orders"] = [order | {"order_no": no, "sales_order_id": no, "ordered_ts": at} for no, at in dates.items()]
+    tables["shipment_tags"] = [{"shipment_id": no, "order_no": no, "nfc": f"n{no}"} for no in dates]
+    tables["card_tokens"][0]["created_ts"] = datetime(2022, 1, 1)
+    tables["replacement_log"] = [{"ref_year": 2023, "ref_month": 5, "order_no": 215, "order_date": date(2023, 5, 25), "root_id": 10, "reason": "ok"}]
+    _write(spark, scratch, tables)
+
+    def backfilled(first_month):
+        group = f"backfill since {first_month}"
+        spark.sparkContext.setJobGroup(group, group)
+        rows = billing.run_replacement_billing_backfill(spark, scratch, first_month=first_month).collect()
+        return {(r.ref_year, r.ref_month, r.order_no, r.reason, r.processed_at) for r in rows}, len(
+            spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    found, jobs = backfilled(date(2022, 6, 1))
+    assert found == {
+        (2022, 6, 210, "ok", datetime(2022, 7, 1)), (2023, 5, 220, "repeat_free", datetime(2023, 6, 1)),
+        (2024, 5, 230, "ok", datetime(2024, 6, 1)), (2024, 5, 240, "repeat_free", datetime(2024, 6, 1))}
+    again, more_months = backfilled(date(2015, 1, 1))
+    assert again == found and more_months <= jobs + 5
+
+
 def test_a_saved_campaign_table_gives_the_same_report(spark, source, scratch):
     t, path = Tables(spark, source), f"{scratch}/campaigns"
     billing.save_tag_campaigns(t, path, BillingConfig(as_of=date(2024, 6, 1)), all_months=True)
