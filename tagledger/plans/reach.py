@@ -16,6 +16,7 @@ from tagledger.plans.usage import current_versions
 from tagledger.session import checkpoint_dir
 from tagledger.sources.tables import Tables
 
+VISITS_TOGETHER = 100_000  # visits that one task adds up; each becomes up to nine rows
 DAILY = "merchant_id bigint, subscription_id bigint, txn_count bigint, day date"
 
 
@@ -34,17 +35,20 @@ def merchant_reach(visits: DataFrame, merchants: DataFrame) -> DataFrame:
     """Transactions and distinct subscriptions per (scope, scope_id, period, start).
 
     A subscription is counted once per scope and period: visits are first added up per subscription, which
-    spreads the largest merchants over all tasks, then counted.
+    spreads the largest merchants over all tasks, then counted. Visits are dealt by subscription and year to as
+    many tasks as their number asks for, so that a task's tables stay small. ``visits`` is read twice and should
+    come from files.
     """
+    tasks = visits.count() // VISITS_TOGETHER + 1
     groups = merchants.groupBy("merchant_id").agg(F.max("group_id").cast("bigint").alias("group_id"))
-    rows = visits.join(groups, "merchant_id", "left")
+    rows = visits.join(groups, "merchant_id", "left").withColumn("year", F.year("day")).repartition(tasks, "year", "subscription_id")
     scopes = F.array(*[F.struct(F.lit(name).alias("scope"), id.cast("bigint").alias("scope_id")) for name, id in (
         ("merchant", F.col("merchant_id")), ("group", F.col("group_id")), ("network", F.lit(None)))])
     periods = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in (
         ("day", F.col("day")), ("month", F.trunc("day", "month")), ("year", F.trunc("day", "year")))])
     # Days are merged into months and years, then merchants into groups and the network.
-    keys = ["period", "start", "subscription_id"]
-    by_merchant = rows.select("merchant_id", "group_id", "subscription_id", "txn_count", F.inline(periods)).groupBy(
+    keys = ["year", "period", "start", "subscription_id"]
+    by_merchant = rows.select("merchant_id", "group_id", "year", "subscription_id", "txn_count", F.inline(periods)).groupBy(
         "merchant_id", "group_id", *keys).agg(F.sum("txn_count").alias("txn_count"))
     by_scope = by_merchant.select(*keys, "txn_count", F.inline(scopes)).groupBy("scope", "scope_id", *keys).agg(
         F.sum("txn_count").alias("txn_count"))

@@ -1,9 +1,13 @@
 """Physical plans of the batch reports: no pairwise joins, no Python in the hot path, no single
 partition over fact rows, and filters and column pruning pushed into the scans."""
 
+import re
+from collections import defaultdict
+from datetime import date
+
 import pytest
 
-from tagledger.plans import billing, chains, cohorts, orders, parking, snapshot, usage
+from tagledger.plans import billing, chains, cohorts, orders, parking, reach, snapshot, usage
 
 BATCH = {
     "monthly_tag_snapshot": snapshot.run_monthly_tag_snapshot,
@@ -80,3 +84,19 @@ def test_revenue_scan_is_pruned_and_filtered(spark, data_root):
 def test_fixed_dimension_is_broadcast(spark, data_root):
     plan = _plan(parking.run_parking_revenue_all_groups(spark, f"{data_root}/sf0.001"))
     assert "BroadcastExchange" in plan
+
+
+def test_reach_deals_visits_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(reach, "VISITS_TOGETHER", 20)
+    rows = [(i % 7 or None, i % 11 or None, 1 + i % 3, date(2023 + i % 2, 1 + i % 12, 1 + i % 5)) for i in range(200)]
+    visits = spark.createDataFrame(rows, reach.DAILY)
+    found = reach.merchant_reach(visits, spark.createDataFrame([(i, i % 2) for i in range(1, 6)], "merchant_id long, group_id long"))
+    expected = defaultdict(lambda: [0, set()])
+    for merchant, subscription, count, day in rows:
+        group = merchant % 2 if merchant and merchant < 6 else None
+        for scope in (("merchant", merchant), ("group", group), ("network", None)):
+            for period in (("day", day), ("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):
+                expected[scope + period][0] += count
+                expected[scope + period][1] |= {subscription} - {None}
+    assert {tuple(r) for r in found.collect()} == {(*key, count, len(ids)) for key, (count, ids) in expected.items()}
+    assert re.search(r"hashpartitioning\(year#\d+, subscription_id#\d+L, 11\)", found._jdf.queryExecution().toString())
