@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagledger.llm.common import cut, packed, pieces
+from tagledger.llm.common import cut, packed, stored
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 19  # of texts aligned at a time
@@ -178,23 +178,17 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     A pair's count is the number of its links in all rows. ``count_sum`` adds up the counts of a row's
     links; ``n_best`` is how many of them have the highest count of any pair with their second token. The
-    table is read twice, so it should come from files.
+    table is first written to the shared checkpoint folder. Results are joined to its rows, so columns that
+    are not needed, such as ``links``, are best left out of what follows.
     """
-    pairs = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("count"))
-    pairs = pairs.withColumn("second", F.col("link").bitwiseAND(F.lit(0xFFFFFFFF)))
-    pairs = cut(pairs)
+    rows = stored(packed(aligned).withColumn("number", F.monotonically_increasing_id()))
+    links = rows.select("number", F.explode("row.links").alias("link"))
+    pairs = links.groupBy("link").agg(F.count("*").alias("count"))
+    pairs = cut(pairs.withColumn("second", F.col("link").bitwiseAND(F.lit(0xFFFFFFFF))))
     highest = pairs.groupBy("second").agg(F.max("count").alias("highest"))
-    # Bounded by the vocabularies, see above.
-    table = pairs.join(highest, "second").select("link", "count", (F.col("count") == F.col("highest")).alias("best")).orderBy("link").toArrow()
-    known = aligned.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("link", "count", "best")))
-
-    @F.pandas_udf("n_best bigint, count_sum bigint")
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        link, count, best = known.value
-        for links in pieces(batches):
-            stops = np.cumsum([0, *map(len, links)])
-            at = np.searchsorted(link, np.concatenate([np.zeros(0, np.int64), *links]))
-            sums = [np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[stops] for of in (best, count)]
-            yield pd.DataFrame({"n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1])})
-
-    return aligned.withColumn("weights", weigh("links")).select("*", "weights.*").drop("weights")
+    best = (F.col("count") == F.col("highest")).cast("long").alias("best")
+    known = F.broadcast(pairs.join(highest, "second").select("link", "count", best))  # bounded by the vocabularies, see above
+    # Links stay in Spark, which takes them one by one; Python would get those of thousands of rows at once.
+    weights = links.join(known, "link").groupBy("number").agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    or_zero = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
+    return rows.join(weights, "number", "left").select("row.*", *or_zero)

@@ -98,3 +98,13 @@ def test_groups_spell_the_text(spark, tokenizers):
         assert r.row.aligned == "clash" and bpe.decode(tokens) == (f" {r.row.text}" if tokens else "")
         assert bool(tokens) == (bool(r.row.text) and "▁" not in r.row.text)
     assert token_alignment.weigh_links(token_alignment.align_documents(table.limit(0)).select("aligned.*")).count() == 0
+
+
+def test_links_are_weighed_without_python(spark, capsys):
+    """Rows may hold thousands of links; batches of such rows would fill the memory of a task."""
+    often, once = 1 << 32 | 9, 2 << 32 | 9
+    rows = [(1, [often, often, once]), (2, [often]), (2, [often]), (3, [])]
+    weighed = token_alignment.weigh_links(spark.createDataFrame(rows, "number int, links array<bigint>"))
+    assert sorted(map(tuple, weighed.drop("links").collect())) == [(1, 2, 9), (2, 1, 4), (2, 1, 4), (3, 0, 0)]
+    weighed.explain()
+    assert "Python" not in capsys.readouterr().out
